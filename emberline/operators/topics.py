@@ -74,3 +74,33 @@ def assign_offsets(df: DataFrame, order: list[str], segment: str, width: str = "
 def write_log(records: DataFrame, path: str, mode: str = "append") -> None:
     """Write a log table partitioned by ``partition`` (each partition its own folder)."""
     records.write.mode(mode).partitionBy("partition").parquet(path)
+
+
+def unpack_record_batches(batches: DataFrame, body: str = "body", value_format: str = "json",
+                          batch_key: str = "batch_id") -> DataFrame:
+    """Expand REST-style batches ``{"records": [{"key", "value", "partition"}, ...]}``.
+
+    One row per record: batch id, position, key, partition (null when not
+    given) and the value as text. ``value_format`` says how values are carried:
+    'json' (any embedded JSON, returned as JSON text), 'binary' (base64 of the
+    bytes, returned decoded as UTF-8) or 'tagged' (JSON with union values
+    tagged by type, e.g. ``{"string": "x"}``, returned as the untagged text).
+    """
+    v = F.try_parse_json(F.col(body))
+    records = F.try_variant_get(v, "$.records", "array<variant>")
+    exploded = batches.select(batch_key, F.posexplode(records).alias("pos", "_r"))
+    r = F.col("_r")
+    if value_format == "json":
+        value = F.to_json(F.variant_get(r, "$.value", "variant"))
+    elif value_format == "binary":
+        value = F.decode(F.unbase64(F.try_variant_get(r, "$.value", "string")), "UTF-8")
+    elif value_format == "tagged":
+        value = F.coalesce(*[F.try_variant_get(r, f"$.value.{t}", "string")
+                             for t in ("string", "bytes", "long", "int", "double", "boolean")],
+                           F.to_json(F.variant_get(r, "$.value", "variant")))
+    else:
+        raise ValueError(f"unknown value format {value_format!r}")
+    return exploded.select(batch_key, F.col("pos").cast("int"),
+                           F.try_variant_get(r, "$.key", "string").alias("key"),
+                           F.try_variant_get(r, "$.partition", "int").alias("partition"),
+                           value.alias("value"))

@@ -1,44 +1,69 @@
-"""Where jobs that keep tables, cursors and checkpoints write them.
+"""Where jobs keep tables, cursors and checkpoints, and the file operations they need.
 
 Jobs write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
-read from the session. Each run takes a fresh sub-folder so that nothing it
-removes was made by anyone else.
+read from the session. When a session names none, the folder
+``<spark.sql.warehouse.dir>/_emberline_state`` (the session's shared table
+location) is set as its checkpoint folder. Each run takes a fresh sub-folder, so
+everything a job removes is something it made itself in the same run.
+File operations go through the Hadoop FileSystem of the path, so they work on
+any store Spark can write to.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session; raise when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for job state, as configured on the session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or call "
-            "sparkContext.setCheckpointDir before running jobs that keep state")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_emberline_state"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return str(root).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
-    path = f"{checkpoint_root(spark)}/emberline/{job}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem form of a path, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+    return f"{checkpoint_root(spark)}/emberline/{job}/{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def remove_own(spark: SparkSession, path: str, owner_root: str) -> None:
+    """Delete ``path`` recursively; only paths inside a folder this run created are allowed."""
+    if not path.startswith(owner_root.rstrip("/") + "/"):
+        raise ValueError(f"refusing to delete {path}: not inside {owner_root}")
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def rename_own(spark: SparkSession, src: str, dst: str, owner_root: str) -> None:
+    for path in (src, dst):
+        if not path.startswith(owner_root.rstrip("/") + "/"):
+            raise ValueError(f"refusing to move {path}: not inside {owner_root}")
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if not fs.rename(s, d):
+        raise RuntimeError(f"could not move {src} to {dst}")
