@@ -94,20 +94,29 @@ class UpsertTable:
 
 
 class BatchLedger:
-    """Which batch ids of an append-only target are committed."""
+    """Which batch ids of an append-only target are committed.
+
+    The ledger is read once when first consulted (so a restarted job sees every
+    earlier commit) and kept current in memory as this process commits.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._known: set[str] | None = None
 
     def committed(self) -> set[str]:
-        if not storage.exists(self.spark, self.path):
-            return set()
-        return {r.batch_id for r in self.spark.read.parquet(self.path).select("batch_id")
-                .distinct().collect()}
+        if self._known is None:
+            self._known = set()
+            if storage.exists(self.spark, self.path):
+                self._known = {r.batch_id for r in self.spark.read.parquet(self.path)
+                               .select("batch_id").distinct().collect()}
+        return set(self._known)
 
     def commit(self, batch_id: str) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1) \
             .write.mode("append").parquet(self.path)
+        self.committed()
+        self._known.add(batch_id)
 
 
 def append_once(batch: DataFrame, batch_id: str, target: str, ledger: BatchLedger,

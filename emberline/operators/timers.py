@@ -16,6 +16,9 @@ Batch evaluation without a sequential pass over each key:
 * inside a dense stretch, arms are chosen greedily (next arm = first rise after
   the last deadline) by a fold over the stretch's sorted rise times.
 
+The per-row table and the chosen arms are each read by two branches, so both
+are checkpointed once (lineage cut, files in the shared checkpoint folder).
+
 The fold's group is one dense stretch: rises of one sensor, each within
 ``duration`` of the previous, with no fall in between.
 """
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.timecols import epoch_us, micros
 from emberline.operators import ordered as O
+from emberline.storage import materialize
 
 
 def rising_timer_firings(valid: DataFrame, key: str = "sensor_id", ts: str = "event_ts",
@@ -41,7 +45,7 @@ def rising_timer_firings(valid: DataFrame, key: str = "sensor_id", ts: str = "ev
     cancel = F.col("prev").isNull() | prev.isNull() | (prev == 0.0) | (F.col(value) < prev)
     rows = rows.withColumn("_cancel", cancel.cast("int")).withColumn(
         "_rise", (~cancel & (F.col(value) > prev)))
-    rows = O.running_sum(rows, [key], order, ts, segment, "_cancel", "_run")
+    rows = materialize(O.running_sum(rows, [key], order, ts, segment, "_cancel", "_run"))
 
     run_starts = rows.filter(F.col("_cancel") == 1).select(key, "_run", epoch_us(ts).alias("_t"))
     terminators = run_starts.select(key, (F.col("_run") - 1).alias("_run"),
@@ -65,7 +69,8 @@ def rising_timer_firings(valid: DataFrame, key: str = "sensor_id", ts: str = "ev
                               F.struct(F.concat(acc["arms"], F.array(x["_t"])).alias("arms"),
                                        x["_t"].alias("last")))
         .otherwise(acc))
-    arms = stretch.select(key, "_run", "_stretch", F.explode(fold["arms"]).alias("_arm"))
+    arms = materialize(stretch.select(key, "_run", "_stretch",
+                                      F.explode(fold["arms"]).alias("_arm")))
 
     per_run_last = arms.groupBy(key, "_run").agg(F.max("_arm").alias("_last_arm"))
     judged = (arms.join(per_run_last, [key, "_run"]).join(terminators, [key, "_run"], "left"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,3 +67,14 @@ def rename_own(spark: SparkSession, src: str, dst: str, owner_root: str) -> None
     _, d = _fs(spark, dst)
     if not fs.rename(s, d):
         raise RuntimeError(f"could not move {src} to {dst}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the files.
+
+    For intermediates read by several branches of a plan: the branches read the
+    checkpoint instead of recomputing the lineage, and a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
