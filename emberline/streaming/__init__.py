@@ -1,0 +1 @@
+"""Structured Streaming forms of the jobs whose inputs arrive continuously."""

@@ -1,0 +1,66 @@
+"""Stream jobs equal their batch jobs, however the input is cut and across restarts."""
+
+from __future__ import annotations
+
+import os
+import time
+
+import pytest
+from pyspark.sql import functions as F
+
+from emberline.plans.lateness import celsius_window_avg_stream
+from emberline.sources import read_table
+from emberline.streaming.window_average import CelsiusWindowStream
+from tests.conftest import data_dir
+
+
+def _arrival_chunks(spark, base, folder, n_chunks):
+    """Write the reading log as files in arrival order, cut at arrival-time boundaries."""
+    log = read_table(spark, base, "sensor_readings")
+    edges = log.select(F.percentile_approx(F.unix_micros("arrival_ts"),
+                                           [i / n_chunks for i in range(1, n_chunks)], 10000)
+                       .alias("e")).first()["e"]
+    bounds = [None] + sorted(set(edges)) + [None]
+    for i in range(len(bounds) - 1):
+        lo, hi = bounds[i], bounds[i + 1]
+        part = log
+        if lo is not None:
+            part = part.filter(F.unix_micros("arrival_ts") > lo)
+        if hi is not None:
+            part = part.filter(F.unix_micros("arrival_ts") <= hi)
+        part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/chunk={i:04d}")
+        time.sleep(0.01)
+    return f"{folder}"
+
+
+def _files_dir(folder, chunks=None):
+    """Link the chunk files, in arrival order, into one flat folder the stream reads."""
+    flat = folder + "_flat"
+    os.makedirs(flat, exist_ok=True)
+    names = sorted(os.listdir(folder))
+    for name in names if chunks is None else names[chunks[0]:chunks[1]]:
+        for f in sorted(os.listdir(os.path.join(folder, name))):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, name, f), os.path.join(flat, f"{name}-{f}"))
+                time.sleep(0.01)
+    return flat
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_celsius_stream_equals_batch(spark, tmp_path, files_per_batch):
+    base = data_dir("sf0.01")
+    chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 6)
+    src = _files_dir(chunks, (0, 3))
+    job = CelsiusWindowStream(spark, src, str(tmp_path / "out"))
+    checkpoint = str(tmp_path / "checkpoint")
+    job.start(checkpoint, max_files_per_trigger=files_per_batch).awaitTermination()
+    _files_dir(chunks, (3, None))
+    job.start(checkpoint, max_files_per_trigger=files_per_batch).awaitTermination()
+    job.flush()
+    got = job.results()
+    want = celsius_window_avg_stream(spark, base)
+    assert got.count() == want.count()
+    joined = got.withColumnRenamed("avg_celsius", "a").join(
+        want.withColumnRenamed("avg_celsius", "b"), ["sensor_id", "window_end"], "full")
+    gap = F.abs(F.col("a") - F.col("b"))
+    assert joined.filter(gap.isNull() | (gap > 1e-9)).count() == 0
