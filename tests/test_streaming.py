@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.plans.lateness import celsius_window_avg_stream
 from emberline.sources import read_table
 from emberline.streaming.window_average import CelsiusWindowStream
+from tests.compare import assert_same_frames, frame_of_spark
 from tests.conftest import data_dir
 
 
@@ -64,3 +65,22 @@ def test_celsius_stream_equals_batch(spark, tmp_path, files_per_batch):
         want.withColumnRenamed("avg_celsius", "b"), ["sensor_id", "window_end"], "full")
     gap = F.abs(F.col("a") - F.col("b"))
     assert joined.filter(gap.isNull() | (gap > 1e-9)).count() == 0
+
+
+def test_ingest_stream_is_idempotent(spark, tmp_path):
+    from emberline.plans.tables import readings_ingest_validate
+    from emberline.streaming.ingest import ReadingIngestStream
+    base = data_dir("odd")
+    chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 4)
+    src = _files_dir(chunks, (0, 2))
+    job = ReadingIngestStream(spark, src, str(tmp_path / "out"))
+    job.start(str(tmp_path / "cp"), 1).awaitTermination()
+    _files_dir(chunks, (2, None))
+    job.start(str(tmp_path / "cp"), 1).awaitTermination()
+    # Deliver the whole log again through a fresh query: nothing changes.
+    again = ReadingIngestStream(spark, src, str(tmp_path / "out"))
+    again.start(str(tmp_path / "cp2"), 2).awaitTermination()
+    got, want = job.readings(), readings_ingest_validate(spark, base)
+    assert_same_frames(frame_of_spark(got), frame_of_spark(want))
+    bad = want.filter(F.col("status") != "ok")
+    assert_same_frames(frame_of_spark(job.quarantine().select(*bad.columns)), frame_of_spark(bad))
