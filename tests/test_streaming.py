@@ -84,3 +84,21 @@ def test_ingest_stream_is_idempotent(spark, tmp_path):
     assert_same_frames(frame_of_spark(got), frame_of_spark(want))
     bad = want.filter(F.col("status") != "ok")
     assert_same_frames(frame_of_spark(job.quarantine().select(*bad.columns)), frame_of_spark(bad))
+
+
+def test_spike_stream_equals_batch(spark, tmp_path):
+    from emberline.plans.ordered import spike_alerts_ttl_stream
+    from emberline.streaming.spike_alerts import alerts_flush_row, start_spike_alert_stream
+    base = data_dir("sf0.01")
+    chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 3)
+    log = read_table(spark, base, "sensor_readings")
+    # The delay covers the latest arrival in the tables, so every reading is on time; a final
+    # far-future reading (made up for the test) moves the watermark past all of them.
+    alerts_flush_row(spark, log).coalesce(1).write.parquet(f"{chunks}/chunk=9999")
+    src = _files_dir(chunks)
+    out, cp = str(tmp_path / "alerts"), str(tmp_path / "cp")
+    start_spike_alert_stream(spark, src, out, cp, delay="40 hours",
+                             max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(out)
+    want = spike_alerts_ttl_stream(spark, base)
+    assert_same_frames(frame_of_spark(got.select(*want.columns)), frame_of_spark(want))
