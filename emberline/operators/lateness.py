@@ -23,14 +23,17 @@ ARRIVAL_SEGMENT = "1m"
 def with_watermark_column(df: DataFrame, delay: str, name: str = "watermark",
                           advances: Column | None = None, event: str = "event_ts",
                           order: list[str] = ARRIVAL_ORDER, arrival: str = "arrival_ts",
-                          segment: str = ARRIVAL_SEGMENT) -> DataFrame:
+                          segment: str = ARRIVAL_SEGMENT,
+                          copies: DataFrame | None = None) -> DataFrame:
     """Add the replayed watermark: max event time of earlier arrivals minus ``delay``.
 
     ``advances`` limits which rows move event-time progress (a marker stream);
-    all rows do by default.
+    all rows do by default. ``copies`` may give the same rows before
+    deduplication, from which the per-segment maxima are then taken.
     """
     value = F.col(event) if advances is None else F.when(advances, F.col(event))
-    out = prefix_max_before(df, [], order, arrival, segment, epoch_us(value), "_wm_us")
+    out = prefix_max_before(df, [], order, arrival, segment, epoch_us(value), "_wm_us",
+                            copies=copies)
     return (out.withColumn(name, F.timestamp_micros(F.col("_wm_us") - F.lit(micros(delay))))
             .drop("_wm_us"))
 
@@ -63,18 +66,24 @@ def window_fate(df: DataFrame, size: str, lateness: str = "0s", watermark: str =
 
 def lateness_counts(fated: DataFrame, key: str = "sensor_id",
                     order: list[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Count at window close ('first'), then one 'update' per late-kept row with the running count."""
-    groups = [key, "window_end"]
-    on_time = (fated.filter(F.col("fate") == "on_time").groupBy(*groups)
-               .agg(F.count("*").alias("n")))
-    first_rows = on_time.select(*groups, "n", F.lit("first").alias("kind"),
-                                F.lit(None).cast("long").alias("reading_id"))
-    late = fated.filter(F.col("fate") == "late_kept").select(*groups, *order)
-    base = F.coalesce(F.col("_on_time"), F.lit(0))
-    ranked = (late.join(on_time.withColumnRenamed("n", "_on_time"), groups, "left")
-              .withColumn("_k", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-              .withColumn("n", (base + F.col("_k")).cast("long"))
-              .withColumn("kind", F.when((base == 0) & (F.col("_k") == 1), "first")
-                          .otherwise("update")))
-    updates = ranked.select(*groups, "n", "kind", "reading_id")
-    return first_rows.unionByName(updates)
+    """Count at window close ('first'), then one 'update' per late-kept row with the running count.
+
+    One window pass over each (key, window): the on-time count of the window
+    and the arrival rank of each late-kept row, so no aggregate is joined back.
+    """
+    groups = Window.partitionBy(key, "window_end")
+    on_time = F.col("fate") == "on_time"
+    late = F.col("fate") == "late_kept"
+    ranked = (fated.filter(on_time | late)
+              .withColumn("_on_time", F.count(F.when(on_time, 1)).over(groups))
+              .withColumn("_k", F.row_number().over(
+                  groups.orderBy(F.when(on_time, 0).otherwise(1), *order))))
+    base = F.col("_on_time")
+    late_rank = F.col("_k") - base
+    first_row = on_time & (F.col("_k") == 1)
+    rows = ranked.filter(first_row | late)
+    n = F.when(on_time, base).otherwise(base + late_rank)
+    kind = F.when(on_time | ((base == 0) & (late_rank == 1)), "first").otherwise("update")
+    reading = F.when(late, F.col("reading_id")).otherwise(F.lit(None).cast("long"))
+    return rows.select(key, "window_end", n.cast("long").alias("n"), kind.alias("kind"),
+                       reading.alias("reading_id"))

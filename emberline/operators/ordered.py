@@ -57,15 +57,19 @@ def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def carry_in(df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column],
-             combine: dict[str, Callable[[Column], Column]], exclusive: bool = True) -> DataFrame:
+             combine: dict[str, Callable[[Column], Column]], exclusive: bool = True,
+             source: DataFrame | None = None) -> DataFrame:
     """Join to every row the combination of its key's earlier segments' aggregates.
 
     ``aggregates`` maps a name to an aggregate expression per (key, segment);
     ``combine`` maps the same name to a window aggregate (``F.sum``, ``F.max``...)
     applied over the segments before the row's segment. Result columns are
-    ``_carry_<name>``.
+    ``_carry_<name>``. ``source`` (same columns and segment column) may supply
+    the segment aggregates instead of ``df`` - for example the rows before a
+    deduplication, when the aggregate cannot be changed by exact copies.
     """
-    seg_table = df.groupBy(*keys, SEG).agg(*[e.alias(n) for n, e in aggregates.items()])
+    seg_table = (df if source is None else source).groupBy(*keys, SEG).agg(
+        *[e.alias(n) for n, e in aggregates.items()])
     frame = _segment_window(keys)
     frame = frame.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     carry = seg_table.select(*keys, SEG, *[fn(F.col(n)).over(frame).alias(f"_carry_{n}")
@@ -110,11 +114,18 @@ def running_max_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
-                      width: str | int, value: str | Column, name: str) -> DataFrame:
-    """Greatest ``value`` over the key's rows strictly before each row (null for the first)."""
-    seg = with_segment(df, segment, width).withColumn("_v", value if isinstance(value, Column)
-                                                      else F.col(value))
-    seg = carry_in(seg, keys, {"m": F.max("_v")}, {"m": F.max})
+                      width: str | int, value: str | Column, name: str,
+                      copies: DataFrame | None = None) -> DataFrame:
+    """Greatest ``value`` over the key's rows strictly before each row (null for the first).
+
+    ``copies`` may be the same rows before deduplication: a maximum does not
+    change with exact copies, so the segment maxima are then taken from it with
+    a map-side partial aggregate instead of a second deduplication.
+    """
+    v = value if isinstance(value, Column) else F.col(value)
+    seg = with_segment(df, segment, width).withColumn("_v", v)
+    source = None if copies is None else with_segment(copies, segment, width).withColumn("_v", v)
+    seg = carry_in(seg, keys, {"m": F.max("_v")}, {"m": F.max}, source=source)
     frame = in_segment(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     return (seg.withColumn(name, F.greatest(F.col("_carry_m"), F.max("_v").over(frame)))
             .drop("_carry_m", "_v", SEG))

@@ -16,10 +16,14 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sensor_readings")
 
 
+_WM_COLUMNS = ["reading_id", "sensor_id", "event_ts", "arrival_ts"]
+
+
 def late_readings(readings: DataFrame, delay: str = "5s", window: str = "10s") -> DataFrame:
     """Every reading with its replayed watermark and both late flags."""
-    df = distinct_readings(readings).select("reading_id", "sensor_id", "event_ts", "arrival_ts")
-    return L.late_flags(L.with_watermark_column(df, delay), window)
+    df = distinct_readings(readings).select(*_WM_COLUMNS)
+    return L.late_flags(L.with_watermark_column(df, delay, copies=readings.select(*_WM_COLUMNS)),
+                        window)
 
 
 def late_readings_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,9 +36,9 @@ def late_readings_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
 def marker_watermark(spark: SparkSession, base_dir: str, marker: str = "sensor_1",
                      delay: str = "60s") -> DataFrame:
     """Lateness audit where only the marker sensor's readings advance event time."""
-    df = distinct_readings(_readings(spark, base_dir)).select(
-        "reading_id", "sensor_id", "event_ts", "arrival_ts")
-    out = L.with_watermark_column(df, delay, advances=F.col("sensor_id") == marker)
+    raw = _readings(spark, base_dir).select(*_WM_COLUMNS)
+    out = L.with_watermark_column(distinct_readings(raw), delay,
+                                  advances=F.col("sensor_id") == marker, copies=raw)
     return out.select("reading_id", "sensor_id", "event_ts", "watermark",
                       F.coalesce(F.col("event_ts") < F.col("watermark"), F.lit(False))
                       .alias("is_late"))
@@ -43,17 +47,16 @@ def marker_watermark(spark: SparkSession, base_dir: str, marker: str = "sensor_1
 def allowed_lateness_counts_stream(spark: SparkSession, base_dir: str, size: str = "10s",
                                    delay: str = "5s", lateness: str = "5s") -> DataFrame:
     """Per sensor and window: count at close, then an updated count per late-kept reading."""
-    df = distinct_readings(_readings(spark, base_dir).filter(F.col("sensor_id").isNotNull()))
-    fated = L.window_fate(L.with_watermark_column(
-        df.select("reading_id", "sensor_id", "event_ts", "arrival_ts"), delay), size, lateness)
+    raw = _readings(spark, base_dir).filter(F.col("sensor_id").isNotNull()).select(*_WM_COLUMNS)
+    fated = L.window_fate(L.with_watermark_column(distinct_readings(raw), delay, copies=raw),
+                          size, lateness)
     return L.lateness_counts(fated).select("sensor_id", "window_end", "n", "kind", "reading_id")
 
 
 def _celsius_fates(spark: SparkSession, base_dir: str, size: str, delay: str) -> DataFrame:
-    df = valid_readings(_readings(spark, base_dir)).select(
-        "reading_id", "sensor_id", "event_ts", "arrival_ts",
-        to_celsius("temperature").alias("celsius"))
-    return L.window_fate(L.with_watermark_column(df, delay), size)
+    raw = valid_readings(_readings(spark, base_dir), dedupe=False).select(
+        *_WM_COLUMNS, to_celsius("temperature").alias("celsius"))
+    return L.window_fate(L.with_watermark_column(distinct_readings(raw), delay, copies=raw), size)
 
 
 def celsius_window_avg_stream(spark: SparkSession, base_dir: str, size: str = "5s",
