@@ -113,10 +113,15 @@ class BatchLedger:
         return set(self._known)
 
     def commit(self, batch_id: str) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1) \
+        self.commit_all([batch_id])
+
+    def commit_all(self, batch_ids: list[str]) -> None:
+        if not batch_ids:
+            return
+        self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string").coalesce(1) \
             .write.mode("append").parquet(self.path)
         self.committed()
-        self._known.add(batch_id)
+        self._known.update(batch_ids)
 
 
 def append_once(batch: DataFrame, batch_id: str, target: str, ledger: BatchLedger,
@@ -136,6 +141,28 @@ def append_once(batch: DataFrame, batch_id: str, target: str, ledger: BatchLedge
     return True
 
 
+def append_batches_once(delivery: DataFrame, batch_col: str, target: str, ledger: BatchLedger,
+                        key: str | None = None, compression: str = "zstd") -> list[str]:
+    """Append every batch of a delivery whose id is not committed yet, in one job.
+
+    ``delivery`` holds rows of any number of batches, tagged by ``batch_col``.
+    Committed batches are dropped, rows are deduplicated by ``key`` within
+    their batch, and the remaining batches are written with dynamic partition
+    overwrite, so a retried delivery rewrites only its own partitions. The ids
+    are committed afterwards; the list of ids written is returned.
+    """
+    done = ledger.committed()
+    fresh = delivery.filter(~F.col(batch_col).isin(*done)) if done else delivery
+    rows = fresh.dropDuplicates([batch_col, key]) if key else fresh
+    ids = sorted(r[0] for r in rows.select(batch_col).distinct().collect())
+    if not ids:
+        return []
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", compression).partitionBy(batch_col).parquet(target))
+    ledger.commit_all(ids)
+    return ids
+
+
 @dataclass
 class DayPartitionedTable:
     """A table this run created, partitioned by the UTC day of a timestamp column."""

@@ -158,3 +158,18 @@ def test_upsert_is_independent_of_batching(spark, tmp_path):
     two.upsert(changes, "again")
     a, b = one.read(), two.read()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_batch_appends_land_once(spark, tmp_path):
+    from emberline.operators.tables import BatchLedger, append_batches_once, append_once
+    # Made-up rows for the test: two batches, one with a repeated reading.
+    rows = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 1.0), ("a", 2, 2.0), ("b", 3, 3.0)],
+                                 "batch_id string, reading_id long, v double")
+    ledger = BatchLedger(spark, str(tmp_path / "ledger"))
+    target = str(tmp_path / "target")
+    assert append_batches_once(rows, "batch_id", target, ledger, key="reading_id") == ["a", "b"]
+    assert append_batches_once(rows, "batch_id", target, ledger, key="reading_id") == []
+    restarted = BatchLedger(spark, str(tmp_path / "ledger"))
+    assert restarted.committed() == {"a", "b"}
+    assert not append_once(rows.filter("batch_id = 'a'").drop("batch_id"), "a", target, restarted)
+    assert sorted(r.reading_id for r in spark.read.parquet(target).collect()) == [1, 2, 3]
