@@ -102,3 +102,17 @@ def test_spike_stream_equals_batch(spark, tmp_path):
     got = spark.read.parquet(out)
     want = spike_alerts_ttl_stream(spark, base)
     assert_same_frames(frame_of_spark(got.select(*want.columns)), frame_of_spark(want))
+
+
+def test_serving_tables_equal_batch(spark, tmp_path):
+    from emberline.plans.dashboards import latest_reading, latest_window_max_serving
+    from emberline.streaming.serving import SensorServingTables
+    base = data_dir("odd")
+    chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 4)
+    job = SensorServingTables(spark, _files_dir(chunks), str(tmp_path / "serving"))
+    job.seed_sensors(read_table(spark, base, "sensors"))
+    job.start(str(tmp_path / "cp"), 1).awaitTermination()
+    got = job.latest_reading.read().select("sensor_id", "reading_id", "event_ts", "temperature")
+    assert_same_frames(frame_of_spark(got), frame_of_spark(latest_reading(spark, base)))
+    got = job.latest_window_max.read().select("sensor_id", "window_end", "max_temperature")
+    assert_same_frames(frame_of_spark(got), frame_of_spark(latest_window_max_serving(spark, base)))
