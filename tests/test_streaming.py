@@ -116,3 +116,46 @@ def test_serving_tables_equal_batch(spark, tmp_path):
     assert_same_frames(frame_of_spark(got), frame_of_spark(latest_reading(spark, base)))
     got = job.latest_window_max.read().select("sensor_id", "window_end", "max_temperature")
     assert_same_frames(frame_of_spark(got), frame_of_spark(latest_window_max_serving(spark, base)))
+
+
+def _flush_copy(spark, df, path, **values):
+    """One row of ``df``'s shape far past the data, made up for the test to advance the watermark."""
+    row = df.limit(1)
+    for name, value in values.items():
+        row = row.withColumn(name, F.lit(value).cast(df.schema[name].dataType))
+    row.coalesce(1).write.parquet(path)
+
+
+def test_threshold_and_fire_streams_equal_batch(spark, tmp_path):
+    from emberline.plans.joins import fire_risk_alert_stream, threshold_alert_stream
+    from emberline.streaming.alerts import (start_fire_risk_alert_stream,
+                                            start_threshold_alert_stream)
+    from emberline.streaming.spike_alerts import alerts_flush_row
+    base = data_dir("sf0.01")
+    chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 3)
+    log = read_table(spark, base, "sensor_readings")
+    alerts_flush_row(spark, log).coalesce(1).write.parquet(f"{chunks}/chunk=9999")
+    readings_dir = _files_dir(chunks)
+    rules = read_table(spark, base, "threshold_rules")
+    rules.coalesce(1).write.parquet(str(tmp_path / "rules" / "a"))
+    _flush_copy(spark, rules, str(tmp_path / "rules" / "b"), sensor_id="~flush",
+                effective_ts="2200-01-01 00:00:00", rule_id=-1)
+    rules_dir = _files_dir(str(tmp_path / "rules"))
+    smoke = read_table(spark, base, "smoke_samples")
+    smoke.coalesce(1).write.parquet(str(tmp_path / "smoke" / "a"))
+    _flush_copy(spark, smoke, str(tmp_path / "smoke" / "b"), ts="2200-01-01 00:00:00",
+                sample_id=-1, smoke_value=1.0)
+    smoke_dir = _files_dir(str(tmp_path / "smoke"))
+    start_threshold_alert_stream(spark, readings_dir, rules_dir,
+                                 str(tmp_path / "t_out"), str(tmp_path / "t_cp"),
+                                 delay="40 hours", max_files_per_trigger=1).awaitTermination()
+    want = threshold_alert_stream(spark, base)
+    got = spark.read.parquet(str(tmp_path / "t_out")).select(*want.columns)
+    assert_same_frames(frame_of_spark(got), frame_of_spark(want))
+    start_fire_risk_alert_stream(spark, readings_dir, smoke_dir,
+                                 str(tmp_path / "f_out"), str(tmp_path / "f_cp"),
+                                 delay="40 hours", shards=4, max_files_per_trigger=1
+                                 ).awaitTermination()
+    want = fire_risk_alert_stream(spark, base)
+    got = spark.read.parquet(str(tmp_path / "f_out")).select(*want.columns)
+    assert_same_frames(frame_of_spark(got), frame_of_spark(want))
