@@ -46,21 +46,35 @@ class OrderedReleaseProcessor(StatefulProcessor):
     def init_state(self, handle: StatefulProcessorHandle) -> None:
         raise NotImplementedError
 
-    def apply(self, key: str, event: tuple) -> tuple | None:
+    def apply(self, key: str, event: tuple) -> tuple | list | None:
         raise NotImplementedError
 
+    def finish(self, key: str, watermark_us: int) -> tuple[list, int | None]:
+        """After releasing: outputs due at the watermark and the next own deadline (micros)."""
+        return [], None
+
     def _release(self, key: str, watermark_ms: int) -> pd.DataFrame:
-        pending = sorted(self.buffer.get()) if self.buffer.exists() else []
+        pending = sorted(self.buffer.get(), key=lambda e: (e[0], e[1], e[2])) \
+            if self.buffer.exists() else []
         limit_us = watermark_ms * 1000
-        out = [o for o in (self.apply(key, e) for e in pending if e[0] <= limit_us)
-               if o is not None]
+        out = []
+        for event in (e for e in pending if e[0] <= limit_us):
+            got = self.apply(key, event)
+            if isinstance(got, list):
+                out.extend(got)
+            elif got is not None:
+                out.append(got)
+        due, deadline = self.finish(key, limit_us)
+        out.extend(due)
         rest = [e for e in pending if e[0] > limit_us]
         self.buffer.clear()
         for timer in self.handle.listTimers():
             self.handle.deleteTimer(timer)
+        wake = [t for t in ([rest[0][0]] if rest else []) + ([deadline] if deadline else [])]
         if rest:
             self.buffer.put(rest)
-            self.handle.registerTimer(rest[0][0] // 1000 + 1)
+        if wake:
+            self.handle.registerTimer(min(wake) // 1000 + 1)
         return pd.DataFrame(out, columns=self.output_columns)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
@@ -124,6 +138,72 @@ class FireRiskProcessor(OrderedReleaseProcessor):
         return None
 
 
+class GateProcessor(OrderedReleaseProcessor):
+    """Forward a reading while a switch of its sensor is open: the greatest end among
+    switches opened at or before the reading lies after it."""
+
+    output_columns = ["reading_id", "sensor_id", "event_ts", "temperature"]
+
+    def init_state(self, handle: StatefulProcessorHandle) -> None:
+        self.open_until = handle.getValueState("open_until", "end_us long")
+
+    def apply(self, key, event):
+        ts, kind, rid, value, _, sensor = event
+        until = self.open_until.get()[0] if self.open_until.exists() else None
+        if kind == 0:
+            end = ts + int(value)
+            if until is None or end > until:
+                self.open_until.update((end,))
+            return None
+        if until is not None and ts < until:
+            return (rid, sensor, pd.Timestamp(ts, unit="us"), value)
+        return None
+
+
+class RisingTimerProcessor(OrderedReleaseProcessor):
+    """A rise arms a one-shot event-time timer unless one is pending; a fall, or a previous
+    value that is absent or zero, cancels it; the timer fires once event time passes it."""
+
+    output_columns = ["sensor_id", "armed_ts", "fire_ts", "message"]
+
+    def __init__(self, duration_us: int = 1_000_000):
+        self.duration_us = duration_us
+
+    def init_state(self, handle: StatefulProcessorHandle) -> None:
+        self.prev = handle.getValueState("prev", "t double")
+        self.timer = handle.getValueState("timer", "armed_us long")
+
+    def _fire(self, key, armed_us):
+        return (key, pd.Timestamp(armed_us, unit="us"),
+                pd.Timestamp(armed_us + self.duration_us, unit="us"),
+                f"Temperature of sensor {key} monotonically increased for 1 second")
+
+    def apply(self, key, event):
+        ts, _, _, value, _, _ = event
+        out = []
+        armed = self.timer.get()[0] if self.timer.exists() else None
+        if armed is not None and armed + self.duration_us < ts:
+            out.append(self._fire(key, armed))
+            self.timer.clear()
+            armed = None
+        prev = self.prev.get()[0] if self.prev.exists() else None
+        if prev is None or prev == 0.0 or value < prev:
+            self.timer.clear()
+        elif value > prev and armed is None:
+            self.timer.update((ts,))
+        self.prev.update((value,))
+        return out
+
+    def finish(self, key, watermark_us):
+        armed = self.timer.get()[0] if self.timer.exists() else None
+        if armed is None:
+            return [], None
+        if armed + self.duration_us < watermark_us:
+            self.timer.clear()
+            return [self._fire(key, armed)], None
+        return [], armed + self.duration_us
+
+
 def _readings_events(readings: DataFrame, key: F.Column, delay: str,
                      keep: F.Column | None = None) -> DataFrame:
     """Readings as events. Event time is declared before ``keep`` filters rows, so every
@@ -164,6 +244,22 @@ def fire_risk_events(readings: DataFrame, smoke: DataFrame, delay: str, shards:
     return hot.unionByName(copies)
 
 
+def gated_events(readings: DataFrame, switches: DataFrame, delay: str) -> DataFrame:
+    opens = (switches.withWatermark("ts", delay).filter(F.col("duration_ms") > 0).select(
+        F.col("sensor_id").alias("key"), "ts", F.lit(0).alias("kind"), F.col("switch_id").alias("id"),
+        (F.col("duration_ms") * 1000).cast("double").alias("value"),
+        F.lit(None).cast("string").alias("label"), "sensor_id"))
+    rows = (readings.withWatermark("event_ts", delay).filter(F.col("sensor_id").isNotNull())
+            .dropDuplicatesWithinWatermark(["reading_id"])
+            .select(F.col("sensor_id").alias("key"), F.col("event_ts").alias("ts"),
+                    F.lit(1).alias("kind"), F.col("reading_id").alias("id"),
+                    F.col("temperature").alias("value"), F.lit(None).cast("string").alias("label"),
+                    "sensor_id"))
+    return rows.unionByName(opens)
+
+
+GATED_SCHEMA = "reading_id long, sensor_id string, event_ts timestamp, temperature double"
+RISING_SCHEMA = "sensor_id string, armed_ts timestamp, fire_ts timestamp, message string"
 THRESHOLD_SCHEMA = ("sensor_id string, reading_id long, event_ts timestamp, temperature double, "
                     "previous double, threshold double")
 FIRE_SCHEMA = ("sensor_id string, reading_id long, event_ts timestamp, temperature double, "
@@ -201,3 +297,24 @@ def start_fire_risk_alert_stream(spark: SparkSession, readings_dir: str, smoke_d
     smoke = read_table_stream(spark, smoke_dir, "smoke_samples")
     return _run(spark, fire_risk_events(readings, smoke, delay, shards), FireRiskProcessor(level),
                 FIRE_SCHEMA, out_dir, checkpoint)
+
+
+def start_gated_forwarding_stream(spark: SparkSession, readings_dir: str, switches_dir: str,
+                                  out_dir: str, checkpoint: str, delay: str = "5 seconds",
+                                  max_files_per_trigger: int | None = None):
+    """Readings forwarded while a filter switch of their sensor is open, from two streams."""
+    readings = read_table_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger)
+    switches = read_table_stream(spark, switches_dir, "filter_switches")
+    return _run(spark, gated_events(readings, switches, delay), GateProcessor(), GATED_SCHEMA,
+                out_dir, checkpoint)
+
+
+def start_rising_temperature_stream(spark: SparkSession, readings_dir: str, out_dir: str,
+                                    checkpoint: str, delay: str = "5 seconds",
+                                    duration_us: int = 1_000_000,
+                                    max_files_per_trigger: int | None = None):
+    """Rising-temperature timer alerts per sensor with event-time timers."""
+    readings = read_table_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger)
+    events = _readings_events(readings, F.col("sensor_id"), delay)
+    return _run(spark, events, RisingTimerProcessor(duration_us), RISING_SCHEMA, out_dir,
+                checkpoint)

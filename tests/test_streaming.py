@@ -159,3 +159,32 @@ def test_threshold_and_fire_streams_equal_batch(spark, tmp_path):
     want = fire_risk_alert_stream(spark, base)
     got = spark.read.parquet(str(tmp_path / "f_out")).select(*want.columns)
     assert_same_frames(frame_of_spark(got), frame_of_spark(want))
+
+
+def test_gating_and_rising_streams_equal_batch(spark, tmp_path):
+    from emberline.plans.joins import gated_forwarding_stream, rising_temperature_alerts
+    from emberline.streaming.alerts import (start_gated_forwarding_stream,
+                                            start_rising_temperature_stream)
+    from emberline.streaming.spike_alerts import alerts_flush_row
+    base = data_dir("odd")
+    chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 3)
+    log = read_table(spark, base, "sensor_readings")
+    alerts_flush_row(spark, log).coalesce(1).write.parquet(f"{chunks}/chunk=9999")
+    readings_dir = _files_dir(chunks)
+    switches = read_table(spark, base, "filter_switches")
+    switches.coalesce(1).write.parquet(str(tmp_path / "switches" / "a"))
+    _flush_copy(spark, switches, str(tmp_path / "switches" / "b"), sensor_id="~flush",
+                ts="2200-01-01 00:00:00", switch_id=-1, duration_ms=1)
+    switches_dir = _files_dir(str(tmp_path / "switches"))
+    start_gated_forwarding_stream(spark, readings_dir, switches_dir, str(tmp_path / "g_out"),
+                                  str(tmp_path / "g_cp"), delay="40 hours",
+                                  max_files_per_trigger=1).awaitTermination()
+    want = gated_forwarding_stream(spark, base)
+    got = spark.read.parquet(str(tmp_path / "g_out")).select(*want.columns)
+    assert_same_frames(frame_of_spark(got), frame_of_spark(want))
+    start_rising_temperature_stream(spark, readings_dir, str(tmp_path / "r_out"),
+                                    str(tmp_path / "r_cp"), delay="40 hours",
+                                    max_files_per_trigger=1).awaitTermination()
+    want = rising_temperature_alerts(spark, base)
+    got = spark.read.parquet(str(tmp_path / "r_out")).filter(F.col("sensor_id") != "~flush")
+    assert_same_frames(frame_of_spark(got.select(*want.columns)), frame_of_spark(want))
