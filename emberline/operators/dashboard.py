@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from emberline.functions.timecols import epoch_us, micros, utc_micros
 
 
+def filter_series(df: DataFrame, tag: str, pattern: str, ts: str, now: str,
+                  last: str) -> DataFrame:
+    """Rows of the series whose tag matches an anchored regular expression, with ``ts`` in
+    ``(now - last, now]`` - a panel's series selector and time range."""
+    end = utc_micros(now)
+    anchored = pattern if pattern.startswith("^") else f"^(?:{pattern})$"
+    return df.filter(F.col(tag).rlike(anchored)
+                     & in_range(ts, end - micros(last), end, False, True))
+
+
 def in_range(ts: str, start_us: int, end_us: int, closed_left: bool, closed_right: bool):
     us = epoch_us(ts)
     left = us >= F.lit(start_us) if closed_left else us > F.lit(start_us)

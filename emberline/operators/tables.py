@@ -125,7 +125,7 @@ class BatchLedger:
 
 
 def append_once(batch: DataFrame, batch_id: str, target: str, ledger: BatchLedger,
-                key: str | None = None, compression: str = "zstd") -> bool:
+                key: str | None = None, compression: str = "snappy") -> bool:
     """Append a batch unless its id is committed; returns whether it was written.
 
     The batch is written to its own folder (overwriting a partial earlier
@@ -142,7 +142,7 @@ def append_once(batch: DataFrame, batch_id: str, target: str, ledger: BatchLedge
 
 
 def append_batches_once(delivery: DataFrame, batch_col: str, target: str, ledger: BatchLedger,
-                        key: str | None = None, compression: str = "zstd") -> list[str]:
+                        key: str | None = None, compression: str = "snappy") -> list[str]:
     """Append every batch of a delivery whose id is not committed yet, in one job.
 
     ``delivery`` holds rows of any number of batches, tagged by ``batch_col``.

@@ -152,3 +152,12 @@ def test_asof_prefers_same_instant_right_row(spark):
     got = asof_latest(left, right, ["sensor_id"], "event_ts", "rts", ["rid"], ["p"], "1s",
                       "hit").first()
     assert got.hit.p == "x"
+
+
+def test_filter_series_anchors_the_pattern(spark):
+    from emberline.operators.dashboard import filter_series
+    # Made-up series for the test.
+    df = spark.createDataFrame([("sensor_1", at(0)), ("sensor_10", at(0)), ("xsensor_1", at(0)),
+                                ("sensor_1", at(-20))], "sensor string, ts timestamp")
+    got = filter_series(df, "sensor", "sensor_1", "ts", "2025-03-03 00:00:00", "10s")
+    assert [r.sensor for r in got.collect()] == ["sensor_1"]
