@@ -61,7 +61,7 @@ def keyed_partitions(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return df.join(mapped, key, "left")
 
 
-def assign_offsets(df: DataFrame, order: list[str], segment: str, width: str = "1h") -> DataFrame:
+def assign_offsets(df: DataFrame, order: list[str], segment: str, width: str = "10m") -> DataFrame:
     """Zero-based offset of each record within its partition, in ``order``.
 
     A partition holds a large share of the records by construction, so the

@@ -12,8 +12,10 @@ from emberline.sources import read_table
 
 EVENT_ORDER = ["event_ts", "reading_id"]
 ARRIVAL_ORDER = ["arrival_ts", "reading_id"]
-# Segment widths: one hour of a sensor's history per in-segment window task.
+# Segment widths: one hour of a sensor's history per in-segment window group; source
+# instances are few and each holds a large share of all rows, so they get finer segments.
 SENSOR_SEGMENT = "1h"
+SHARD_SEGMENT = "10m"
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def high_temp_count_by_shard(spark: SparkSession, base_dir: str, above: float =
     """Per source instance, running count of readings above ``above`` in arrival order."""
     df = (_valid(spark, base_dir).filter(F.col("temperature") > above)
           .select("source_task", "reading_id", "arrival_ts"))
-    out = O.running_count(df, ["source_task"], ARRIVAL_ORDER, "arrival_ts", "1h", "n")
+    out = O.running_count(df, ["source_task"], ARRIVAL_ORDER, "arrival_ts", SHARD_SEGMENT, "n")
     return out.select("source_task", "reading_id", "n")
 
 
@@ -87,7 +89,7 @@ def high_temp_count_by_key(spark: SparkSession, base_dir: str, above: float = 60
           .select("reading_id", "sensor_id", "source_task", "arrival_ts"))
     by_key = O.running_count(df, ["sensor_id"], ARRIVAL_ORDER, "arrival_ts", SENSOR_SEGMENT,
                              "key_n")
-    by_both = O.running_count(by_key, ["source_task"], ARRIVAL_ORDER, "arrival_ts", "1h",
+    by_both = O.running_count(by_key, ["source_task"], ARRIVAL_ORDER, "arrival_ts", SHARD_SEGMENT,
                               "shard_n")
     return by_both.select("reading_id", "sensor_id", "source_task", "key_n", "shard_n")
 
