@@ -16,15 +16,19 @@ from emberline.functions.timecols import bucket_end, epoch_us, micros
 from emberline.operators.ordered import prefix_max_before
 
 ARRIVAL_ORDER = ["arrival_ts", "reading_id"]
-# Arrival-time segment of the replayed log handled by one in-segment window.
+# Arrival-time segment of the replayed log handled by one in-segment window; a segment
+# holding more than SEGMENT_ROWS rows (a burst of arrivals) is cut into one-second pieces.
 ARRIVAL_SEGMENT = "1m"
+FINE_SEGMENT = "1s"
+SEGMENT_ROWS = 2_000_000
 
 
 def with_watermark_column(df: DataFrame, delay: str, name: str = "watermark",
                           advances: Column | None = None, event: str = "event_ts",
                           order: list[str] = ARRIVAL_ORDER, arrival: str = "arrival_ts",
                           segment: str = ARRIVAL_SEGMENT,
-                          copies: DataFrame | None = None) -> DataFrame:
+                          copies: DataFrame | None = None,
+                          max_segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Add the replayed watermark: max event time of earlier arrivals minus ``delay``.
 
     ``advances`` limits which rows move event-time progress (a marker stream);
@@ -33,7 +37,7 @@ def with_watermark_column(df: DataFrame, delay: str, name: str = "watermark",
     """
     value = F.col(event) if advances is None else F.when(advances, F.col(event))
     out = prefix_max_before(df, [], order, arrival, segment, epoch_us(value), "_wm_us",
-                            copies=copies)
+                            copies=copies, split=(FINE_SEGMENT, max_segment_rows))
     return (out.withColumn(name, F.timestamp_micros(F.col("_wm_us") - F.lit(micros(delay))))
             .drop("_wm_us"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from emberline.functions.timecols import bucket_index
+from emberline.functions.timecols import bucket_index, micros
 
 SEG = "_seg"
 
@@ -38,6 +38,36 @@ def with_segment(df: DataFrame, column: str, width: str | int) -> DataFrame:
     return df.withColumn(SEG, F.floor(F.col(column) / F.lit(w)).cast("long"))
 
 
+def hot_segments(df: DataFrame, keys: Sequence[str], column: str, width: str,
+                 max_rows: int) -> DataFrame:
+    """The (key, segment of ``width``) pairs holding more than ``max_rows`` rows: one
+    partial-aggregate pass, and a result as small as the number of hot segments."""
+    coarse = bucket_index(column, width)
+    return (df.groupBy(*keys, coarse.alias("_hc")).count().filter(F.col("count") > max_rows)
+            .select(*keys, "_hc"))
+
+
+def with_adaptive_segment(df: DataFrame, keys: Sequence[str], column: str, width: str,
+                          fine_width: str, hot: DataFrame) -> DataFrame:
+    """Segments of ``width``, where the ``hot`` ones are cut into sub-segments of ``fine_width``.
+
+    Still monotone in time: ``coarse * ratio + fine offset``, with offset 0 outside
+    the hot segments. ``hot`` is small, so it is broadcast.
+    """
+    ratio = micros(width) // micros(fine_width)
+    right = hot.withColumn("_hot", F.lit(True))
+    renamed = {k: f"_hk_{i}" for i, k in enumerate(keys)}
+    tagged = df.withColumn("_coarse", bucket_index(column, width))
+    cond = F.col("_coarse") == F.col("_hc")
+    for k, alias in renamed.items():
+        right = right.withColumnRenamed(k, alias)
+        cond = cond & F.col(k).eqNullSafe(F.col(alias))
+    joined = tagged.join(F.broadcast(right), cond, "left").drop("_hc", *renamed.values())
+    offset = F.pmod(bucket_index(column, fine_width), F.lit(ratio))
+    seg = F.col("_coarse") * F.lit(ratio) + F.when(F.col("_hot"), offset).otherwise(F.lit(0))
+    return joined.withColumn(SEG, seg.cast("long")).drop("_coarse", "_hot")
+
+
 def _segment_window(keys: Sequence[str]) -> Window:
     spec = Window.partitionBy(*keys) if keys else Window.partitionBy()
     return spec.orderBy(SEG)
@@ -115,16 +145,28 @@ def running_max_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
                       width: str | int, value: str | Column, name: str,
-                      copies: DataFrame | None = None) -> DataFrame:
+                      copies: DataFrame | None = None,
+                      split: tuple[str, int] | None = None) -> DataFrame:
     """Greatest ``value`` over the key's rows strictly before each row (null for the first).
 
     ``copies`` may be the same rows before deduplication: a maximum does not
     change with exact copies, so the segment maxima are then taken from it with
     a map-side partial aggregate instead of a second deduplication.
+    ``split=(fine_width, max_rows)`` cuts segments over ``max_rows`` rows into
+    sub-segments of ``fine_width`` (see ``with_adaptive_segment``).
     """
     v = value if isinstance(value, Column) else F.col(value)
-    seg = with_segment(df, segment, width).withColumn("_v", v)
-    source = None if copies is None else with_segment(copies, segment, width).withColumn("_v", v)
+
+    def segmented(rows: DataFrame) -> DataFrame:
+        if split is None:
+            return with_segment(rows, segment, width)
+        return with_adaptive_segment(rows, keys, segment, width, split[0], hot)
+
+    hot = None
+    if split is not None:
+        hot = hot_segments(df if copies is None else copies, keys, segment, width, split[1])
+    seg = segmented(df).withColumn("_v", v)
+    source = None if copies is None else segmented(copies).withColumn("_v", v)
     seg = carry_in(seg, keys, {"m": F.max("_v")}, {"m": F.max}, source=source)
     frame = in_segment(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     return (seg.withColumn(name, F.greatest(F.col("_carry_m"), F.max("_v").over(frame)))

@@ -67,3 +67,28 @@ def test_asof_matches_brute_force(spark, left, right, width):
         best = max(cands) if cands else None
         want = (best[2], best[1]) if best else (None, None)
         assert got[i] == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=rows_strategy, budget=st.integers(1, 5))
+def test_adaptive_segments_match_plain_window(spark, rows, budget):
+    df = _frame(spark, rows)
+    out = O.prefix_max_before(df, ["k"], ["ts", "id"], "ts", "10s", "v", "m",
+                              copies=df.unionByName(df), split=("1s", budget))
+    got = {r.id: r.m for r in out.select("id", "m").collect()}
+    want = {r.id: r.m for r in _plain(df).collect()}
+    assert got == want
+
+
+def test_burst_split_keeps_watermarks(spark):
+    from emberline.operators import lateness as L
+    from emberline.sources import read_table
+    from tests.conftest import data_dir
+    raw = read_table(spark, data_dir("odd"), "sensor_readings").select(
+        "reading_id", "sensor_id", "event_ts", "arrival_ts")
+    rows = raw.dropDuplicates(["reading_id"])
+    coarse = L.with_watermark_column(rows, "5s", copies=raw)
+    split = L.with_watermark_column(rows, "5s", copies=raw, max_segment_rows=3)
+    joined = coarse.alias("a").join(split.alias("b"), "reading_id")
+    assert joined.count() == rows.count()
+    assert joined.filter(~F.col("a.watermark").eqNullSafe(F.col("b.watermark"))).count() == 0
