@@ -11,6 +11,10 @@ or ranges of an integer id), which must be monotone in the order:
 3. join the carry-in back on (key, segment) and finish with a window inside each
    segment, which is partitioned by (key, segment).
 
+With ``split=(fine_width, max_rows)``, a (key, segment) holding more than
+``max_rows`` rows is cut into sub-segments of ``fine_width`` (one extra count
+pass), so a burst on a hot key is spread too.
+
 The join and the in-segment window share one hash partitioning of the large
 side, so a scan costs one shuffle of the rows plus shuffles of the small
 segment table. When the segment table is small, adaptive execution turns the
@@ -68,6 +72,16 @@ def with_adaptive_segment(df: DataFrame, keys: Sequence[str], column: str, width
     return joined.withColumn(SEG, seg.cast("long")).drop("_coarse", "_hot")
 
 
+def segmented(df: DataFrame, keys: Sequence[str], segment: str, width: str | int,
+              split: tuple[str, int] | None = None, hot: DataFrame | None = None) -> DataFrame:
+    """Add the segment column, fixed-width or adaptive (``split=(fine_width, max_rows)``)."""
+    if split is None:
+        return with_segment(df, segment, width)
+    if hot is None:
+        hot = hot_segments(df, keys, segment, width, split[1])
+    return with_adaptive_segment(df, keys, segment, width, split[0], hot)
+
+
 def _segment_window(keys: Sequence[str]) -> Window:
     spec = Window.partitionBy(*keys) if keys else Window.partitionBy()
     return spec.orderBy(SEG)
@@ -112,9 +126,10 @@ def in_segment(keys: Sequence[str], order: Sequence[str | Column]) -> Window:
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
-                  width: str | int, name: str = "n") -> DataFrame:
+                  width: str | int, name: str = "n",
+                  split: tuple[str, int] | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order``."""
-    seg = with_segment(df, segment, width)
+    seg = segmented(df, keys, segment, width, split)
     seg = carry_in(seg, keys, {"c": F.count(F.lit(1))}, {"c": F.sum})
     pos = F.row_number().over(in_segment(keys, order))
     return seg.withColumn(name, F.coalesce(F.col("_carry_c"), F.lit(0)) + pos) \
@@ -122,9 +137,10 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], segm
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
-                width: str | int, value: str, name: str = "running_sum") -> DataFrame:
+                width: str | int, value: str, name: str = "running_sum",
+                split: tuple[str, int] | None = None) -> DataFrame:
     """Sum of ``value`` over the key's rows up to and including each row."""
-    seg = with_segment(df, segment, width)
+    seg = segmented(df, keys, segment, width, split)
     seg = carry_in(seg, keys, {"s": F.sum(value)}, {"s": F.sum})
     frame = in_segment(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     inner = F.sum(value).over(frame)
@@ -134,9 +150,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], segmen
 
 
 def running_max_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
-                       width: str | int, packed: Column, name: str) -> DataFrame:
+                       width: str | int, packed: Column, name: str,
+                       split: tuple[str, int] | None = None) -> DataFrame:
     """Running maximum of a struct (compared field by field) up to and including each row."""
-    seg = with_segment(df, segment, width).withColumn("_packed", packed)
+    seg = segmented(df, keys, segment, width, split).withColumn("_packed", packed)
     seg = carry_in(seg, keys, {"m": F.max("_packed")}, {"m": F.max})
     frame = in_segment(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     return (seg.withColumn(name, F.greatest(F.col("_carry_m"), F.max("_packed").over(frame)))
@@ -156,17 +173,12 @@ def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     sub-segments of ``fine_width`` (see ``with_adaptive_segment``).
     """
     v = value if isinstance(value, Column) else F.col(value)
-
-    def segmented(rows: DataFrame) -> DataFrame:
-        if split is None:
-            return with_segment(rows, segment, width)
-        return with_adaptive_segment(rows, keys, segment, width, split[0], hot)
-
     hot = None
     if split is not None:
         hot = hot_segments(df if copies is None else copies, keys, segment, width, split[1])
-    seg = segmented(df).withColumn("_v", v)
-    source = None if copies is None else segmented(copies).withColumn("_v", v)
+    seg = segmented(df, keys, segment, width, split, hot).withColumn("_v", v)
+    source = None if copies is None else \
+        segmented(copies, keys, segment, width, split, hot).withColumn("_v", v)
     seg = carry_in(seg, keys, {"m": F.max("_v")}, {"m": F.max}, source=source)
     frame = in_segment(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     return (seg.withColumn(name, F.greatest(F.col("_carry_m"), F.max("_v").over(frame)))
@@ -174,13 +186,14 @@ def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
-                 width: str | int, columns: Sequence[str], name: str = "prev") -> DataFrame:
+                 width: str | int, columns: Sequence[str], name: str = "prev",
+                 split: tuple[str, int] | None = None) -> DataFrame:
     """Struct of ``columns`` from the key's preceding row in ``order`` (null for the first).
 
     The last row of each segment is ``max(struct(order..., columns...))``; the
     carry-in is that of the nearest earlier segment.
     """
-    seg = with_segment(df, segment, width)
+    seg = segmented(df, keys, segment, width, split)
     payload = F.struct(*[F.col(c) for c in columns])
     last = F.max(F.struct(*[F.col(c) for c in order], payload.alias("p")))
     seg_table = seg.groupBy(*keys, SEG).agg(last.alias("_last"))

@@ -16,6 +16,8 @@ ARRIVAL_ORDER = ["arrival_ts", "reading_id"]
 # instances are few and each holds a large share of all rows, so they get finer segments.
 SENSOR_SEGMENT = "1h"
 SHARD_SEGMENT = "10m"
+# A sensor-hour or instance-segment above this many rows is cut into one-second pieces.
+SPLIT = ("1s", 2_000_000)
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, the running sum of temperature in event-time order."""
     df = _valid(spark, base_dir).select("reading_id", "sensor_id", "event_ts", "temperature")
     out = O.running_sum(df, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT,
-                        "temperature", "running_sum")
+                        "temperature", "running_sum", split=SPLIT)
     return out.select("reading_id", "sensor_id", "event_ts", "temperature", "running_sum")
 
 
@@ -35,7 +37,7 @@ def running_max(spark: SparkSession, base_dir: str) -> DataFrame:
     df = _valid(spark, base_dir).select("reading_id", "sensor_id", "event_ts", "temperature")
     packed = F.struct(F.col("temperature").alias("t"), (-epoch_us("event_ts")).alias("neg_us"))
     out = O.running_max_struct(df, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT,
-                               packed, "_max")
+                               packed, "_max", split=SPLIT)
     return out.select("reading_id", "sensor_id", "event_ts",
                       F.col("_max.t").alias("max_temp"),
                       F.timestamp_micros(-F.col("_max.neg_us")).alias("max_ts"))
@@ -45,7 +47,7 @@ def spike_candidates(valid: DataFrame) -> DataFrame:
     """Valid readings with the previous reading of the same sensor (event-time order)."""
     df = valid.select("reading_id", "sensor_id", "event_ts", "temperature")
     return O.previous_row(df, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT,
-                          ["temperature", "event_ts"], "prev")
+                          ["temperature", "event_ts"], "prev", split=SPLIT)
 
 
 def _ratio_exceeds(ratio) -> F.Column:
@@ -79,7 +81,8 @@ def high_temp_count_by_shard(spark: SparkSession, base_dir: str, above: float =
     """Per source instance, running count of readings above ``above`` in arrival order."""
     df = (_valid(spark, base_dir).filter(F.col("temperature") > above)
           .select("source_task", "reading_id", "arrival_ts"))
-    out = O.running_count(df, ["source_task"], ARRIVAL_ORDER, "arrival_ts", SHARD_SEGMENT, "n")
+    out = O.running_count(df, ["source_task"], ARRIVAL_ORDER, "arrival_ts", SHARD_SEGMENT, "n",
+                          split=SPLIT)
     return out.select("source_task", "reading_id", "n")
 
 
@@ -88,9 +91,9 @@ def high_temp_count_by_key(spark: SparkSession, base_dir: str, above: float = 60
     df = (_valid(spark, base_dir).filter(F.col("temperature") > above)
           .select("reading_id", "sensor_id", "source_task", "arrival_ts"))
     by_key = O.running_count(df, ["sensor_id"], ARRIVAL_ORDER, "arrival_ts", SENSOR_SEGMENT,
-                             "key_n")
+                             "key_n", split=SPLIT)
     by_both = O.running_count(by_key, ["source_task"], ARRIVAL_ORDER, "arrival_ts", SHARD_SEGMENT,
-                              "shard_n")
+                              "shard_n", split=SPLIT)
     return by_both.select("reading_id", "sensor_id", "source_task", "key_n", "shard_n")
 
 

@@ -35,14 +35,15 @@ def _plain(df):
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=rows_strategy, width=widths)
-def test_scans_match_plain_windows(spark, rows, width):
+@given(rows=rows_strategy, width=widths, budget=st.sampled_from([None, 1, 3]))
+def test_scans_match_plain_windows(spark, rows, width, budget):
     df = _frame(spark, rows).repartition(3)
     seg_width = width if isinstance(width, str) else "1s"
-    out = O.running_count(df, ["k"], ["ts", "id"], "ts", seg_width, "n")
-    out = O.running_sum(out, ["k"], ["ts", "id"], "ts", seg_width, "v", "s")
-    out = O.previous_row(out, ["k"], ["ts", "id"], "ts", seg_width, ["v"], "prev")
-    out = O.prefix_max_before(out, ["k"], ["ts", "id"], "ts", seg_width, "v", "m")
+    split = None if budget is None or seg_width == "1s" else ("1s", budget)
+    out = O.running_count(df, ["k"], ["ts", "id"], "ts", seg_width, "n", split=split)
+    out = O.running_sum(out, ["k"], ["ts", "id"], "ts", seg_width, "v", "s", split=split)
+    out = O.previous_row(out, ["k"], ["ts", "id"], "ts", seg_width, ["v"], "prev", split=split)
+    out = O.prefix_max_before(out, ["k"], ["ts", "id"], "ts", seg_width, "v", "m", split=split)
     got = {r.id: (r.n, r.s, r.prev.v if r.prev is not None else None, r.m)
            for r in out.select("id", "n", "s", "prev", "m").collect()}
     want = {r.id: (r.n, r.s, r.p, r.m) for r in _plain(df).collect()}
