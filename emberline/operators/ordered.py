@@ -73,12 +73,19 @@ def with_adaptive_segment(df: DataFrame, keys: Sequence[str], column: str, width
 
 
 def segmented(df: DataFrame, keys: Sequence[str], segment: str, width: str | int,
-              split: tuple[str, int] | None = None, hot: DataFrame | None = None) -> DataFrame:
-    """Add the segment column, fixed-width or adaptive (``split=(fine_width, max_rows)``)."""
+              split: tuple | None = None, hot: DataFrame | None = None) -> DataFrame:
+    """Add the segment column, fixed-width or adaptive.
+
+    ``split`` is ``(fine_width, max_rows)`` or ``(fine_width, max_rows, source)``: the
+    rows of ``source`` (for example the scan before a deduplication, or before a
+    filter) are counted to find the hot segments; any source gives a correct result,
+    as long as one hot table is applied to all rows of the scan.
+    """
     if split is None:
         return with_segment(df, segment, width)
     if hot is None:
-        hot = hot_segments(df, keys, segment, width, split[1])
+        source = split[2] if len(split) > 2 and split[2] is not None else df
+        hot = hot_segments(source, keys, segment, width, split[1])
     return with_adaptive_segment(df, keys, segment, width, split[0], hot)
 
 
@@ -127,7 +134,7 @@ def in_segment(keys: Sequence[str], order: Sequence[str | Column]) -> Window:
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
                   width: str | int, name: str = "n",
-                  split: tuple[str, int] | None = None) -> DataFrame:
+                  split: tuple | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order``."""
     seg = segmented(df, keys, segment, width, split)
     seg = carry_in(seg, keys, {"c": F.count(F.lit(1))}, {"c": F.sum})
@@ -138,7 +145,7 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], segm
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
                 width: str | int, value: str, name: str = "running_sum",
-                split: tuple[str, int] | None = None) -> DataFrame:
+                split: tuple | None = None) -> DataFrame:
     """Sum of ``value`` over the key's rows up to and including each row."""
     seg = segmented(df, keys, segment, width, split)
     seg = carry_in(seg, keys, {"s": F.sum(value)}, {"s": F.sum})
@@ -151,7 +158,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], segmen
 
 def running_max_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
                        width: str | int, packed: Column, name: str,
-                       split: tuple[str, int] | None = None) -> DataFrame:
+                       split: tuple | None = None) -> DataFrame:
     """Running maximum of a struct (compared field by field) up to and including each row."""
     seg = segmented(df, keys, segment, width, split).withColumn("_packed", packed)
     seg = carry_in(seg, keys, {"m": F.max("_packed")}, {"m": F.max})
@@ -163,7 +170,7 @@ def running_max_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
                       width: str | int, value: str | Column, name: str,
                       copies: DataFrame | None = None,
-                      split: tuple[str, int] | None = None) -> DataFrame:
+                      split: tuple | None = None) -> DataFrame:
     """Greatest ``value`` over the key's rows strictly before each row (null for the first).
 
     ``copies`` may be the same rows before deduplication: a maximum does not
@@ -175,7 +182,9 @@ def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     v = value if isinstance(value, Column) else F.col(value)
     hot = None
     if split is not None:
-        hot = hot_segments(df if copies is None else copies, keys, segment, width, split[1])
+        counted = split[2] if len(split) > 2 and split[2] is not None else (
+            df if copies is None else copies)
+        hot = hot_segments(counted, keys, segment, width, split[1])
     seg = segmented(df, keys, segment, width, split, hot).withColumn("_v", v)
     source = None if copies is None else \
         segmented(copies, keys, segment, width, split, hot).withColumn("_v", v)
@@ -187,7 +196,7 @@ def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
                  width: str | int, columns: Sequence[str], name: str = "prev",
-                 split: tuple[str, int] | None = None) -> DataFrame:
+                 split: tuple | None = None) -> DataFrame:
     """Struct of ``columns`` from the key's preceding row in ``order`` (null for the first).
 
     The last row of each segment is ``max(struct(order..., columns...))``; the

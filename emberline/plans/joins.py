@@ -63,9 +63,9 @@ def fire_alert_counts(spark: SparkSession, base_dir: str, now: str = NOW) -> Dat
 
 
 def threshold_alerts(valid: DataFrame, rules: DataFrame, default: float = DEFAULT_THRESHOLD,
-                     segment: str = "1h") -> DataFrame:
+                     segment: str = "1h", raw: DataFrame | None = None) -> DataFrame:
     """Rise-ratio alerts against each sensor's rule in force at the reading's event time."""
-    candidates = spike_candidates(valid)
+    candidates = spike_candidates(valid, raw)
     looked = asof_latest(candidates, rules, ["sensor_id"], "event_ts", "effective_ts",
                          ["rule_id"], ["threshold"], segment, "_rule")
     threshold = F.coalesce(F.col("_rule.threshold"), F.lit(default))
@@ -79,7 +79,8 @@ def threshold_alerts(valid: DataFrame, rules: DataFrame, default: float = DEFAUL
 def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch result of the per-sensor dynamic threshold alert job."""
     return threshold_alerts(valid_readings(_readings(spark, base_dir)),
-                            read_table(spark, base_dir, "threshold_rules"))
+                            read_table(spark, base_dir, "threshold_rules"),
+                            raw=_readings(spark, base_dir))
 
 
 def _with_sensor_registry(readings: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -17,18 +17,27 @@ ARRIVAL_ORDER = ["arrival_ts", "reading_id"]
 SENSOR_SEGMENT = "1h"
 SHARD_SEGMENT = "10m"
 # A sensor-hour or instance-segment above this many rows is cut into one-second pieces.
-SPLIT = ("1s", 2_000_000)
+SPLIT_WIDTH, SPLIT_ROWS = "1s", 2_000_000
+
+
+def _split(raw: DataFrame) -> tuple:
+    """Adaptive segments whose hotness is counted on the raw scan (a map-side count)."""
+    return (SPLIT_WIDTH, SPLIT_ROWS, raw)
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_readings(read_table(spark, base_dir, "sensor_readings"))
 
 
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "sensor_readings")
+
+
 def running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, the running sum of temperature in event-time order."""
     df = _valid(spark, base_dir).select("reading_id", "sensor_id", "event_ts", "temperature")
     out = O.running_sum(df, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT,
-                        "temperature", "running_sum", split=SPLIT)
+                        "temperature", "running_sum", split=_split(_raw(spark, base_dir)))
     return out.select("reading_id", "sensor_id", "event_ts", "temperature", "running_sum")
 
 
@@ -37,17 +46,19 @@ def running_max(spark: SparkSession, base_dir: str) -> DataFrame:
     df = _valid(spark, base_dir).select("reading_id", "sensor_id", "event_ts", "temperature")
     packed = F.struct(F.col("temperature").alias("t"), (-epoch_us("event_ts")).alias("neg_us"))
     out = O.running_max_struct(df, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT,
-                               packed, "_max", split=SPLIT)
+                               packed, "_max", split=_split(_raw(spark, base_dir)))
     return out.select("reading_id", "sensor_id", "event_ts",
                       F.col("_max.t").alias("max_temp"),
                       F.timestamp_micros(-F.col("_max.neg_us")).alias("max_ts"))
 
 
-def spike_candidates(valid: DataFrame) -> DataFrame:
-    """Valid readings with the previous reading of the same sensor (event-time order)."""
+def spike_candidates(valid: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Valid readings with the previous reading of the same sensor (event-time order).
+
+    ``raw`` (the scan the readings came from) is counted to find hot sensor-hours."""
     df = valid.select("reading_id", "sensor_id", "event_ts", "temperature")
     return O.previous_row(df, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT,
-                          ["temperature", "event_ts"], "prev", split=SPLIT)
+                          ["temperature", "event_ts"], "prev", split=_split(raw))
 
 
 def _ratio_exceeds(ratio) -> F.Column:
@@ -57,15 +68,16 @@ def _ratio_exceeds(ratio) -> F.Column:
 
 def spike_alerts(spark: SparkSession, base_dir: str, ratio: float = 1.1) -> DataFrame:
     """Readings more than ``ratio`` times the sensor's previous reading."""
-    df = spike_candidates(_valid(spark, base_dir))
+    df = spike_candidates(_valid(spark, base_dir), _raw(spark, base_dir))
     return (df.filter(_ratio_exceeds(F.lit(ratio)))
             .select("sensor_id", "reading_id", "event_ts", "temperature",
                     F.col("prev.temperature").alias("previous")))
 
 
-def spike_alerts_ttl(valid: DataFrame, ratio: float = 1.1, ttl: str = "1h") -> DataFrame:
+def spike_alerts_ttl(valid: DataFrame, ratio: float = 1.1, ttl: str = "1h",
+                     raw: DataFrame | None = None) -> DataFrame:
     """Spike alerts where a sensor's state expires after ``ttl`` of event time without readings."""
-    df = spike_candidates(valid)
+    df = spike_candidates(valid, raw)
     fresh = (epoch_us("event_ts") - epoch_us("prev.event_ts")) < F.lit(micros(ttl))
     return (df.filter(_ratio_exceeds(F.lit(ratio)) & fresh)
             .select("sensor_id", "reading_id", "event_ts", "temperature",
@@ -74,7 +86,7 @@ def spike_alerts_ttl(valid: DataFrame, ratio: float = 1.1, ttl: str = "1h") -> D
 
 def spike_alerts_ttl_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch result of the expiring-state spike alert job (ratio 1.1, one hour of event time)."""
-    return spike_alerts_ttl(_valid(spark, base_dir))
+    return spike_alerts_ttl(_valid(spark, base_dir), raw=_raw(spark, base_dir))
 
 
 def high_temp_count_by_shard(spark: SparkSession, base_dir: str, above: float = 30.0) -> DataFrame:
@@ -82,7 +94,7 @@ def high_temp_count_by_shard(spark: SparkSession, base_dir: str, above: float =
     df = (_valid(spark, base_dir).filter(F.col("temperature") > above)
           .select("source_task", "reading_id", "arrival_ts"))
     out = O.running_count(df, ["source_task"], ARRIVAL_ORDER, "arrival_ts", SHARD_SEGMENT, "n",
-                          split=SPLIT)
+                          split=_split(_raw(spark, base_dir)))
     return out.select("source_task", "reading_id", "n")
 
 
@@ -90,10 +102,11 @@ def high_temp_count_by_key(spark: SparkSession, base_dir: str, above: float = 60
     """Running counts of readings above ``above``, per sensor and per source instance."""
     df = (_valid(spark, base_dir).filter(F.col("temperature") > above)
           .select("reading_id", "sensor_id", "source_task", "arrival_ts"))
+    raw = _raw(spark, base_dir)
     by_key = O.running_count(df, ["sensor_id"], ARRIVAL_ORDER, "arrival_ts", SENSOR_SEGMENT,
-                             "key_n", split=SPLIT)
+                             "key_n", split=_split(raw))
     by_both = O.running_count(by_key, ["source_task"], ARRIVAL_ORDER, "arrival_ts", SHARD_SEGMENT,
-                              "shard_n", split=SPLIT)
+                              "shard_n", split=_split(raw))
     return by_both.select("reading_id", "sensor_id", "source_task", "key_n", "shard_n")
 
 
