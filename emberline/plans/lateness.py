@@ -26,6 +26,18 @@ def late_readings(readings: DataFrame, delay: str = "5s", window: str = "10s") -
                         window)
 
 
+def late_outputs(flagged: DataFrame) -> dict[str, DataFrame]:
+    """Main output (readings on time) and side output (late readings), nothing dropped."""
+    late = F.col("is_late")
+    return {"main": flagged.filter(~late), "late": flagged.filter(late)}
+
+
+def write_late_outputs(flagged: DataFrame, path: str) -> None:
+    """Write both outputs in one job, as folders ``late=false`` and ``late=true``."""
+    flagged.withColumn("late", F.col("is_late")).write.mode("overwrite").partitionBy(
+        "late").parquet(path)
+
+
 def late_readings_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """All readings with watermark, is_late and late_for_window (5 s disorder, 10 s windows)."""
     return late_readings(_readings(spark, base_dir)).select(
