@@ -147,10 +147,12 @@ def repeated_windows(strings: list[bytes], ids: np.ndarray, length: int) -> list
     windows = np.lib.stride_tricks.sliding_window_view(data, length)[position].reshape(-1)
     windows = windows.view(f"S{length}")
     order = np.argsort(windows, kind="stable")
+    n, new = len(order), np.ones(len(order), bool)
+    for a in range(1, n, STEP):  # without a sorted copy of all windows
+        at = order[a - 1: a + STEP]
+        new[a: a + STEP] = windows[at[1:]] != windows[at[:-1]]
+    del windows, position
     rank = np.repeat(ids, counts)[order]
-    windows = windows[order]
-    n = len(order)
-    new = np.append(True, windows[1:] != windows[:-1])
     low = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     high = np.append(np.flatnonzero(new)[1:], n)[np.cumsum(new) - 1] - 1
     before = _smaller_before(rank, low)
@@ -268,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
                     hit = np.flatnonzero(bits) + a
                     change[hit] += 1
                     change[hit + length] -= 1
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         removed, kept = [], []
         for a, b in zip(block.begins.tolist(), block.ends.tolist()):
             own = gone[a:b]
