@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from .common import MAX_ID, documents_of, slices
 
 SPACE = "▁"
-TRIES = 16
 SAMPLE = "struct<ids:array<int>,log_prob:double,noisy:double,inclusion:double>"
 
 
@@ -167,6 +166,28 @@ class Lattice:
             out[place[who] + i] = what
         return total, count, out
 
+    def other(self, node: int, excluded: list[tuple], key: np.ndarray) -> tuple[float, list[int]]:
+        """A segmentation of one word that is none of ``excluded`` (pieces, log-probability).
+
+        What the excluded ones hold of each edge's probability is taken off before the draw.
+        """
+        barred = [(ids, exp(p)) for ids, p in excluded]
+        total, out = 0.0, []
+        while node != self.end:
+            edges = range(int(self.first[node]), int(self.first[node + 1]))
+            chance = [exp(self.log_p[e]) for e in edges]
+            free = [max(p - sum(q for ids, q in barred if ids[len(out)] == self.piece[e]), 0.0) for p, e in zip(chance, edges)]
+            u = float(uniform(key, len(out))[0]) * sum(free)
+            i = 0
+            while i < len(free) - 1 and (u > free[i] or not free[i]):
+                u -= free[i]
+                i += 1
+            barred = [(ids, q / chance[i]) for ids, q in barred if ids[len(out)] == self.piece[edges[i]]]
+            total += float(self.log_p[edges[i]])
+            out.append(int(self.piece[edges[i]]))
+            node = int(self.target[edges[i]])
+        return total, out
+
     def spelled(self, ids: np.ndarray) -> np.ndarray:
         """The ids with characters that are no piece replaced by those of their bytes."""
         odd = np.flatnonzero(ids >= self.pieces.size)
@@ -199,7 +220,7 @@ def below(log_mass: np.ndarray, bound: float, u: np.ndarray) -> np.ndarray:
         return np.where(log_mass > -inf, log_mass - np.log(np.exp(log_mass - bound) - np.log(u)), -inf)
 
 
-def search(nodes: np.ndarray, key: int, k: int) -> Generator:
+def search(lattice: Lattice, nodes: np.ndarray, key: int, k: int) -> Generator:
     """Up to ``k`` different segmentations of the words at ``nodes``, highest noisy value first.
 
     A generator, so that the draws of many texts run together: it yields the nodes and keys of
@@ -223,18 +244,12 @@ def search(nodes: np.ndarray, key: int, k: int) -> Generator:
         if parent is None:
             log_p, count, pieces = yield nodes, word_keys(0, 0, nodes.size)
         else:
-            barred, tries, word = {e[0] for e in excluded}, 0, None
-            sample = 2 * len(found)
-            log_p, count, pieces = yield nodes[free + 1:], word_keys(sample, free + 1, nodes.size - free - 1)
-            while word is None:
-                own_p, own_count, own = yield np.repeat(nodes[free], TRIES), word_keys(sample + 1, tries, TRIES)
-                tries += TRIES
-                drawn = np.split(own, np.cumsum(own_count)[:-1])
-                word = next((i for i, x in enumerate(drawn) if tuple(x.tolist()) not in barred), None)
+            log_p, count, pieces = yield nodes[free + 1:], word_keys(2 * len(found), free + 1, nodes.size - free - 1)
+            own_p, own = lattice.other(int(nodes[free]), excluded, word_keys(2 * len(found) + 1, free, 1))
             _, old_p, old_count, old = found[parent]
-            log_p = np.concatenate([old_p[:free], own_p[word: word + 1], log_p])
-            pieces = np.concatenate([old[: int(old_count[:free].sum())], drawn[word], pieces])
-            count = np.concatenate([old_count[:free], own_count[word: word + 1], count])
+            log_p = np.concatenate([old_p[:free], [own_p], log_p])
+            pieces = np.concatenate([old[: int(old_count[:free].sum())], np.array(own, np.int32), pieces])
+            count = np.concatenate([old_count[:free], [len(own)], count])
         found.append((value, log_p, count, pieces))
         before, ends = np.cumsum(log_p) - log_p, np.cumsum(count)
         path = lambda w: (tuple(pieces[ends[w] - count[w]: ends[w]].tolist()), float(log_p[w]))
@@ -298,7 +313,7 @@ def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, evenness: float
             nodes = lattice.nodes(words)
             ids = batch["doc_id"].fill_null(MAX_ID).to_numpy().view(np.uint64)
             keys = mixed(mixed(ids + np.uint64(1)) + np.uint64(seed % 2**64)).tolist()
-            samples = run(lattice, [search(nodes[a:b], key, k) for a, b, key in zip([0, *ends], ends, keys)])
+            samples = run(lattice, [search(lattice, nodes[a:b], key, k) for a, b, key in zip([0, *ends], ends, keys)])
             flat = [s for own in samples for s in own]
             lengths = np.cumsum([0] + [len(s["ids"]) for s in flat])
             values = pa.array(np.concatenate([np.zeros(0, np.int32), *(np.asarray(s["ids"], np.int32) for s in flat)]))
