@@ -188,7 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         bins = (block.keys >> np.uint64(32)).astype(np.int64)
         own, at = np.unique(bins, return_index=True)
         cut = lambda x: [y.tobytes() for y in np.split(x, at[1:])] if own.size else []
-        return pa.table({"block": [table["block"][0].as_py()] * own.size, "bin": own,
+        return pa.table({"block": np.full(own.size, table["block"][0].as_py()), "bin": own,
                          "tags": pa.array(cut(block.keys.astype(np.uint32)), pa.binary()),
                          "counts": pa.array(cut(np.minimum(block.counts, 255).astype(np.uint8)),
                                             pa.binary())})
@@ -220,7 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
             rows["ids"].append(block.ids[first[part]].tobytes())
             rows["lengths"].append(np.array([len(strings[i]) for i in part], np.int32).tobytes())
             rows["data"].append(b"".join(strings[i] for i in part))
-        return pa.table({"block": [table["block"][0].as_py()] * own.size, "bin": own}
+        return pa.table({"block": np.full(own.size, table["block"][0].as_py()), "bin": own}
                         | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
 
     def marks(table: pa.Table) -> pa.Table:
