@@ -58,4 +58,4 @@ def get(variant: Column, path: str, type_name: str) -> Column:
 
 def integer_text(text: Column) -> Column:
     """A long parsed from text that is exactly an optionally signed run of digits."""
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))

@@ -30,6 +30,10 @@ def smoke_level(value: str | Column) -> Column:
 
 
 def shortest_double_text(value: str | Column) -> Column:
-    """A double as the shortest decimal that reads back as the same value (e.g. 31.5, 30.0)."""
+    """A double as the shortest plain decimal that reads back as the same value (e.g. 31.5, 30.0,
+    0.0005). Values beyond 18 decimals or 20 digits keep their exponent."""
     v = F.col(value) if isinstance(value, str) else value
-    return v.cast("string")
+    text = v.cast("string")
+    plain = F.rtrim(text.try_cast("decimal(38,18)").cast("string"), F.lit("0"))
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(text.contains("E") & (plain.try_cast("double") == v), plain).otherwise(text)

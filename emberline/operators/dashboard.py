@@ -18,15 +18,16 @@ def filter_series(df: DataFrame, tag: str, pattern: str, ts: str, now: str,
     """Rows of the series whose tag matches an anchored regular expression, with ``ts`` in
     ``(now - last, now]`` - a panel's series selector and time range."""
     end = utc_micros(now)
-    anchored = pattern if pattern.startswith("^") else f"^(?:{pattern})$"
+    anchored = pattern if pattern.startswith("^") else rf"\A(?:{pattern})\z"
     return df.filter(F.col(tag).rlike(anchored)
                      & in_range(ts, end - micros(last), end, False, True))
 
 
 def in_range(ts: str, start_us: int, end_us: int, closed_left: bool, closed_right: bool):
-    us = epoch_us(ts)
-    left = us >= F.lit(start_us) if closed_left else us > F.lit(start_us)
-    right = us <= F.lit(end_us) if closed_right else us < F.lit(end_us)
+    """A time range on the column itself, which reaches the scan as a pushed filter."""
+    t, start, end = F.col(ts), F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(end_us))
+    left = t >= start if closed_left else t > start
+    right = t <= end if closed_right else t < end
     return left & right
 
 

@@ -60,8 +60,9 @@ def frame_parts(frames: DataFrame, value: str = "value") -> DataFrame:
     """Add ``n_bytes``, ``schema_id`` (null under 5 bytes), ``_body`` text and ``_v`` variant."""
     v = F.col(value)
     n = F.coalesce(F.length(v), F.lit(0))
-    schema_id = F.when(n >= 5, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long"))
-    body = F.when(n >= 5, F.substring(v, 6, 1 << 30).cast("string"))
+    unsigned = F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")
+    schema_id = F.when(n >= 5, F.when(unsigned >= 1 << 31, unsigned - (1 << 32)).otherwise(unsigned))
+    body = F.when(n >= 5, F.substr(v, F.lit(6)).cast("string"))
     return (frames.withColumn("n_bytes", n).withColumn("schema_id", schema_id.cast("int"))
             .withColumn("_magic_ok", F.substring(v, 1, 1) == F.unhex(F.lit("00")))
             .withColumn("_body", body)

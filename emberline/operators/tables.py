@@ -25,16 +25,17 @@ from emberline.functions.timecols import epoch_us, utc_day, utc_micros
 
 
 def timestamp_cursor_filter(ts: str, after_us: int, until_us: int | None = None) -> Column:
-    cond = epoch_us(ts) > F.lit(after_us)
+    """Rows after the cursor, up to the bound; compares the column itself, so scans can skip files."""
+    cond = F.col(ts) > F.timestamp_micros(F.lit(after_us))
     if until_us is not None:
-        cond = cond & (epoch_us(ts) <= F.lit(until_us))
+        cond = cond & (F.col(ts) <= F.timestamp_micros(F.lit(until_us)))
     return cond
 
 
 def timestamp_id_cursor_filter(ts: str, key: str, after_us: int, after_id: int) -> Column:
     """Rows strictly after the (timestamp, id) cursor: ts > t, or ts = t and id > i."""
-    us = epoch_us(ts)
-    return (us > F.lit(after_us)) | ((us == F.lit(after_us)) & (F.col(key) > F.lit(after_id)))
+    after = F.timestamp_micros(F.lit(after_us))
+    return (F.col(ts) >= after) & ((F.col(ts) > after) | (F.col(key) > F.lit(after_id)))
 
 
 class CursorStore:

@@ -22,9 +22,17 @@ def _valid(spark: SparkSession, base_dir: str, dedupe: bool = True) -> DataFrame
     return valid_readings(read_table(spark, base_dir, "sensor_readings"), dedupe=dedupe)
 
 
+def _recent(spark: SparkSession, base_dir: str, now: str, last: str | int, dedupe: bool = True) -> DataFrame:
+    """Valid readings of ``[now - last, now]``. The range is applied before the deduplication,
+    so only that part of the log is read and shuffled."""
+    end = utc_micros(now)
+    log = read_table(spark, base_dir, "sensor_readings")
+    return valid_readings(log.filter(D.in_range("event_ts", end - micros(last), end, True, True)), dedupe=dedupe)
+
+
 def bucket_mean_filled(spark: SparkSession, base_dir: str, now: str = NOW) -> DataFrame:
     """Per sensor, mean temperature in 5-second buckets over the last hour, gaps as null."""
-    return D.bucket_mean_filled(_valid(spark, base_dir), "sensor_id", "event_ts", "temperature",
+    return D.bucket_mean_filled(_recent(spark, base_dir, now, "1h"), "sensor_id", "event_ts", "temperature",
                                 now, "1h", "5s")
 
 
@@ -32,7 +40,7 @@ def trailing_max(spark: SparkSession, base_dir: str, now: str = NOW,
                  critical: float = 100.0) -> DataFrame:
     """Per sensor, highest temperature in (now - 1h, now], flagged critical at the threshold."""
     end = utc_micros(now)
-    recent = _valid(spark, base_dir, dedupe=False).filter(
+    recent = _recent(spark, base_dir, now, "1h", dedupe=False).filter(
         D.in_range("event_ts", end - micros("1h"), end, False, True))
     return (recent.groupBy("sensor_id").agg(F.max("temperature").alias("max_temp"))
             .withColumn("is_critical", F.col("max_temp") >= critical))
@@ -45,7 +53,7 @@ def sensor_summary(spark: SparkSession, base_dir: str, now: str = NOW) -> DataFr
     so a sensor with many readings does not need them all in one buffer.
     """
     end = utc_micros(now)
-    recent = _valid(spark, base_dir).filter(
+    recent = _recent(spark, base_dir, now, "1d").filter(
         D.in_range("event_ts", end - micros("1d"), end, False, True))
     return recent.groupBy("sensor_id").agg(
         F.avg("temperature").alias("mean_temp"),
@@ -123,7 +131,7 @@ def sensor_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def sustained_avg_alert(spark: SparkSession, base_dir: str, now: str = NOW,
                         above: float = 90.0) -> DataFrame:
     """Per sensor and minute tick of the last 6 hours: trailing 5-minute mean and alert state."""
-    return D.sustained_avg_states(_valid(spark, base_dir), "sensor_id", "event_ts", "temperature",
+    return D.sustained_avg_states(_recent(spark, base_dir, now, micros("6h") + micros("5m")), "sensor_id", "event_ts", "temperature",
                                   now, above, over="5m", every="1m", span="6h", hold_ticks=6)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.readings import smoke_level
 from emberline.functions.timecols import epoch_us, micros, utc_micros
 from emberline.operators.asof import asof_latest
+from emberline.operators.dashboard import in_range
 from emberline.operators.intervals import merge_intervals, rows_in_islands
 from emberline.operators.readings import distinct_readings, valid_readings
 from emberline.operators.timers import rising_timer_firings
@@ -55,9 +56,9 @@ def fire_risk_alert_stream(spark: SparkSession, base_dir: str, level: str = "Low
 def fire_alert_counts(spark: SparkSession, base_dir: str, now: str = NOW) -> DataFrame:
     """Per sensor, fire-risk alerts (smoke Low) with event time in the last 24 hours."""
     end = utc_micros(now)
-    recent = valid_readings(_readings(spark, base_dir)).filter(
-        (epoch_us("event_ts") > end - micros("24h")) & (epoch_us("event_ts") <= end))
-    smoke = read_table(spark, base_dir, "smoke_samples").filter(epoch_us("ts") <= end)
+    recent = valid_readings(_readings(spark, base_dir).filter(
+        in_range("event_ts", end - micros("24h"), end, False, True)))
+    smoke = read_table(spark, base_dir, "smoke_samples").filter(F.col("ts") <= F.timestamp_micros(F.lit(end)))
     alerts = fire_risk_alerts(recent, smoke, "Low")
     return alerts.groupBy("sensor_id").agg(F.count("*").alias("total"))
 

@@ -8,6 +8,7 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -289,23 +290,25 @@ def convert_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def reading_status() -> F.Column:
     """Validation status of a reading: the first failing rule, else 'ok'."""
     t = F.col("temperature")
-    return (F.when(F.col("sensor_id").isNull() | ~F.col("sensor_id").rlike("^sensor_[0-9]+$"),
+    return (F.when(F.col("sensor_id").isNull() | ~F.col("sensor_id").rlike(r"\Asensor_[0-9]+\z"),
                    "bad_sensor_id")
             .when(t.isNull(), "missing_temperature")
             .when(t == -999.0, "sensor_error")
             .otherwise("ok"))
 
 
-def ingest_readings(spark: SparkSession, log: DataFrame, run_dir: str) -> DataFrame:
+def ingest_readings(spark: SparkSession, log: DataFrame, run_dir: str,
+                    load_id: str | None = None) -> DataFrame:
     """Load the at-least-once log into a readings table (each id once) and a quarantine table.
 
     The readings table is an upsert table keyed by reading id, so loading the
     same log again, or a log in which rows arrive again, leaves it unchanged.
+    Each load is stored beside the earlier ones; a load that is repeated after a
+    failure may pass its ``load_id`` again to replace what it left behind.
     """
     checked = distinct_readings(log).withColumn("status", reading_status())
     table = UpsertTable(spark, f"{run_dir}/readings", ["reading_id"], ["arrival_ts"])
-    batch_id = "load"
-    table.upsert(checked, batch_id)
+    table.upsert(checked, load_id or uuid.uuid4().hex)
     stored = table.read()
     stored.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{run_dir}/quarantine")
     return stored
