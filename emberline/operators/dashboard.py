@@ -7,20 +7,23 @@ range), never by crossing two tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.timecols import epoch_us, micros, utc_micros
 
 
+def matches_series(tag: str, pattern: str) -> Column:
+    """True where a regular expression fits the whole tag, from the first to the last character."""
+    return F.col(tag).rlike(rf"\A(?:{pattern})\z")
+
+
 def filter_series(df: DataFrame, tag: str, pattern: str, ts: str, now: str,
                   last: str) -> DataFrame:
     """Rows of the series whose tag matches an anchored regular expression, with ``ts`` in
     ``(now - last, now]`` - a panel's series selector and time range."""
     end = utc_micros(now)
-    anchored = pattern if pattern.startswith("^") else rf"\A(?:{pattern})\z"
-    return df.filter(F.col(tag).rlike(anchored)
-                     & in_range(ts, end - micros(last), end, False, True))
+    return df.filter(matches_series(tag, pattern) & in_range(ts, end - micros(last), end, False, True))
 
 
 def in_range(ts: str, start_us: int, end_us: int, closed_left: bool, closed_right: bool):

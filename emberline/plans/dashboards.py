@@ -5,14 +5,14 @@ Panels are evaluated at a fixed ``now`` (the end of the recorded span).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.readings import SENSOR_ERROR
 from emberline.functions.timecols import (bucket_end, bucket_start, epoch_us, micros,
                                           seconds_between, utc_day, utc_hour_of_day, utc_micros)
 from emberline.operators import dashboard as D
-from emberline.operators.readings import valid_readings
+from emberline.operators.readings import distinct_readings, valid_readings
 from emberline.sources import read_table
 
 NOW = "2025-03-31 00:00:00"
@@ -36,6 +36,35 @@ def bucket_mean_filled(spark: SparkSession, base_dir: str, now: str = NOW) -> Da
                                 now, "1h", "5s")
 
 
+def selected_series_panel(spark: SparkSession, base_dir: str, now: str = NOW,
+                          selector: str = "sensor_(1|2)") -> DataFrame:
+    """For the sensors that a user picks, mean temperature per second of the last six hours,
+    gaps as null. ``selector`` must fit the whole sensor id."""
+    chosen = _recent(spark, base_dir, now, "6h").filter(D.matches_series("sensor_id", selector))
+    return D.bucket_mean_filled(chosen, "sensor_id", "event_ts", "temperature", now, "6h", "1s")
+
+
+def late_arrival_profile(spark: SparkSession, base_dir: str, late: str = "5s") -> DataFrame:
+    """Per source instance and hour, how long readings took to arrive, to size watermark delays.
+
+    Readings are counted by delay first, so the running counts that give the percentiles pass
+    over distinct delays instead of readings.
+    """
+    delay = epoch_us("arrival_ts") - epoch_us("event_ts")
+    group = ["source_task", "bucket"]
+    counts = (distinct_readings(read_table(spark, base_dir, "sensor_readings"))
+              .groupBy("source_task", bucket_start("event_ts", "1h").alias("bucket"), delay.alias("_us"))
+              .agg(F.count("*").alias("_c")))
+    own = Window.partitionBy(*group)
+    ranked = (counts.withColumn("_upto", F.sum("_c").over(own.orderBy("_us")))
+              .withColumn("_n", F.sum("_c").over(own)))
+    share = lambda p: F.min(F.when(F.col("_upto") * 100 >= F.col("_n") * p, F.col("_us"))) / 1e6
+    return ranked.groupBy(*group).agg(
+        F.sum("_c").alias("n"), F.sum(F.when(F.col("_us") > micros(late), F.col("_c")).otherwise(0)).alias("n_late"),
+        (F.min("_us") / 1e6).alias("min_delay"), *(share(p).alias(f"p{p}_delay") for p in (50, 95, 99)),
+        (F.max("_us") / 1e6).alias("max_delay"))
+
+
 def trailing_max(spark: SparkSession, base_dir: str, now: str = NOW,
                  critical: float = 100.0) -> DataFrame:
     """Per sensor, highest temperature in (now - 1h, now], flagged critical at the threshold."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.readings import smoke_level
@@ -63,6 +63,21 @@ def fire_alert_counts(spark: SparkSession, base_dir: str, now: str = NOW) -> Dat
     return alerts.groupBy("sensor_id").agg(F.count("*").alias("total"))
 
 
+def sensor_rule_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, the threshold rules in force over time as intervals, to audit alert decisions.
+
+    Of rules that take effect together the one with the greatest id holds. The last interval of
+    a sensor is open; the threshold before the first is the default.
+    """
+    rules = (read_table(spark, base_dir, "threshold_rules").groupBy("sensor_id", "effective_ts")
+             .agg(F.max(F.struct("rule_id", "threshold")).alias("_r")))
+    order = Window.partitionBy("sensor_id").orderBy("effective_ts")
+    return rules.select(
+        "sensor_id", "_r.rule_id", "_r.threshold", F.col("effective_ts").alias("valid_from"),
+        F.lead("effective_ts").over(order).alias("valid_to"),
+        F.lag("_r.threshold", 1, DEFAULT_THRESHOLD).over(order).alias("previous_threshold"))
+
+
 def threshold_alerts(valid: DataFrame, rules: DataFrame, default: float = DEFAULT_THRESHOLD,
                      segment: str = "1h", raw: DataFrame | None = None) -> DataFrame:
     """Rise-ratio alerts against each sensor's rule in force at the reading's event time."""
