@@ -303,7 +303,7 @@ def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, evenness: float
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = Pieces(model.value, evenness)
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches, max_bytes=1 << 20):
             words, ends = [], []
             for text in pieces_of.model.normalize(batch["text"].to_pylist()):
                 head, *rest = text.split(SPACE)
