@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,10 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import documents_of, slices
+from .common import documents_of, slices, stored
 
 END = 0
-CACHED_WORDS = 400_000
+#: A worker process keeps the ids of so many words, about 250 MB.
+CACHED_WORDS = 1_000_000
 #: Bytes taken by each of the four ranks that a control byte describes.
 LENGTHS = np.array([[(c >> (2 * i) & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
 PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -32,8 +34,8 @@ PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True
 class Encoder:
     """Encodes texts as the tokenizers library does, each distinct word once.
 
-    Byte-level tokenizers never join a blank to the word before it. So where every blank is
-    followed by a word, a text's ids are those of its words, each with the blank before it.
+    Byte-level tokenizers never join white space to the word before it. So where no two white
+    spaces meet, a text's ids are those of its words, each with the blank or line end before it.
     Other texts and tokenizers are encoded whole.
     """
 
@@ -44,27 +46,35 @@ class Encoder:
         spec = json.loads(model)
         plain = not spec.get("normalizer") and (spec.get("pre_tokenizer") or {}).items() >= PLAIN_SPLIT.items()
         special = [re.escape(t["content"]) for t in spec.get("added_tokens", [])]
-        self.whole = re.compile("|".join([r" \s", *special]) if plain else "")
+        self.whole = re.compile("|".join([r"\s\s", *special]) if plain else "")
         self.words: dict[str, bytes] = {}
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in
+                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        whole = lambda own: [np.array(e.ids, "<u4").tobytes() for e in
-                             self.tokenizer.encode_batch_fast(own, add_special_tokens=False)]
-        odd = [bool(self.whole.search(t)) for t in texts]
-        out = dict(zip((i for i, x in enumerate(odd) if x), whole([t for t, x in zip(texts, odd) if x])))
-        split = {i: (" " + t if t else "").split(" ")[1:] for i, t in enumerate(texts) if not odd[i]}
-        first = dict(zip(split, whole([w[0] if w else "" for w in split.values()])))
+        odd = [i for i, t in enumerate(texts) if self.whole.search(t)]
+        out = dict(zip(odd, self.encode([texts[i] for i in odd])))
+        split = {i: t.replace("\n", " \n").split(" ") for i, t in enumerate(texts) if i not in out}
+        first = self.encode([w[0] for w in split.values()])
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         new = list(set(chain.from_iterable(w[1:] for w in split.values())).difference(self.words))
-        self.words.update(zip(new, whole([" " + w for w in new])))
+        self.words.update(zip(new, self.encode([w if w[:1] == "\n" else " " + w for w in new])))
         get = self.words.__getitem__
-        for i, own in split.items():
-            out[i] = first[i] + b"".join(map(get, own[1:]))
+        for (i, own), start in zip(split.items(), first):
+            out[i] = start + b"".join(map(get, own[1:]))
         return [out[i] for i in range(len(texts))]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: str) -> Encoder:
+    """The encoder of a worker process, which later tasks find with its words."""
+    return Encoder(model)
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of a run of ranks."""
     size = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
@@ -91,48 +101,55 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode the whole text of every document and write the ids below ``path``.
 
     Each document ends with the id ``END``. Null and empty texts have that id alone. Documents
-    lie in ascending ``doc_id`` order, null ids first, rows with the same id by text.
+    lie in ascending ``doc_id`` order, null ids first, rows with the same id by their ids' bytes.
 
-    Texts are encoded twice, to count the ids and to write them, as this is cheaper than to keep
-    all ids in between.
+    Texts are encoded once. Their ids are kept in files while they are counted for the ranks.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         model = spark.sparkContext.broadcast(f.read())  # its size is that of the vocabulary
-    texts = documents_of(docs)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = Encoder(model.value), np.zeros(0, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = encoder_of(model.value), np.array([END], "<u4").tobytes()
         for batch in slices(batches):
-            own = np.bincount(np.frombuffer(b"".join(encoder.ids(batch["text"].to_pylist())), "<u4"))
-            own = np.append(own, np.zeros(max(0, total.size - own.size), np.int64))
+            found = [np.frombuffer(x + end, "<u4") for x in encoder.ids(batch["text"].to_pylist())]
+            control, data = zip(*map(pack, found))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n": pa.array(map(len, found), pa.int64()),
+                                   "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
+
+    encoded = stored(documents_of(docs).mapInArrow(encode, "doc_id long, n long, control binary, data binary"), "ids")
+
+    def ids_of(batch: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([unpack(*x) for x in zip(*(batch[c].to_pylist() for c in ("control", "data", "n")))])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in slices(batches, "data"):
+            own = np.bincount(ids_of(batch), minlength=total.size)
             own[: total.size] += total
             total = own
-            total[:1] += batch.num_rows
         seen = np.flatnonzero(total)
         yield pa.record_batch({"id": seen.astype(np.int32), "n": total[seen]})
 
     order = Window.orderBy(F.desc("n"), "id")  # one row an id of the vocabulary
-    (texts.select("text").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    (encoded.select("n", "control", "data").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
      .withColumn("rank", F.row_number().over(order) - 1).write.parquet(f"{path}/vocabulary"))
     rows = spark.read.parquet(f"{path}/vocabulary").collect()
     rank_of = np.zeros(max((r["id"] for r in rows), default=0) + 1, np.uint32)
     for r in rows:
         rank_of[r["id"]] = r["rank"]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(model.value), np.array([END], "<u4").tobytes()
-        for number, batch in enumerate(slices(batches)):
-            found = [x + end for x in encoder.ids(batch["text"].to_pylist())]
-            control, data = pack(rank_of[np.frombuffer(b"".join(found), "<u4")])
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(slices(batches, "data")):
+            control, data = pack(rank_of[ids_of(batch)])
             yield pa.record_batch({
                 "shard": pa.array([TaskContext.get().partitionId()], pa.int32()), "block": pa.array([number], pa.int32()),
                 "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                "counts": pa.array([[len(x) // 4 for x in found]], pa.list_(pa.int64())),
+                "counts": pa.array([batch["n"].to_pylist()], pa.list_(pa.int64())),
                 "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
 
-    (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, "shard int, block int, doc_ids array<long>, counts array<long>, control binary, data binary")
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data", "control")
+     .mapInArrow(write, "shard int, block int, doc_ids array<long>, counts array<long>, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{path}/blocks"))
 
 
