@@ -2,7 +2,7 @@
 
 A dataset has two tables. ``vocabulary`` gives each id its rank by frequency in the corpus.
 ``blocks`` holds runs of documents in ascending id order; a block has the documents' ids and
-token counts, the ranks as one to four bytes each, lowest first (``data``), and for every four
+token counts, how many ids its file holds before it, the ranks as one to four bytes each, lowest first (``data``), and for every four
 ranks a control byte with two bits a length (``control``). So readers find all positions by a
 table lookup on the control bytes and a running sum.
 """
@@ -140,16 +140,19 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         rank_of[r["id"]] = r["rank"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(slices(batches, "data")):
-            control, data = pack(rank_of[ids_of(batch)])
+        start = 0
+        for batch in slices(batches, "data"):
+            ids = ids_of(batch)
+            control, data = pack(rank_of[ids])
             yield pa.record_batch({
-                "shard": pa.array([TaskContext.get().partitionId()], pa.int32()), "block": pa.array([number], pa.int32()),
+                "shard": pa.array([TaskContext.get().partitionId()], pa.int32()), "start": pa.array([start], pa.int64()),
                 "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 "counts": pa.array([batch["n"].to_pylist()], pa.list_(pa.int64())),
                 "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
+            start += ids.size
 
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data", "control")
-     .mapInArrow(write, "shard int, block int, doc_ids array<long>, counts array<long>, control binary, data binary")
+     .mapInArrow(write, "shard int, start long, doc_ids array<long>, counts array<long>, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{path}/blocks"))
 
 
@@ -159,13 +162,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(f"{path}/blocks")
     vocabulary = spark.read.parquet(f"{path}/vocabulary").orderBy("rank").select("id").collect()
     id_of = np.array([r["id"] for r in vocabulary], "<u4")
-    sizes = blocks.select("shard", "block", F.aggregate("counts", F.lit(0).cast("long"), lambda s, n: s + n).alias("n"))
-    shards = sizes.groupBy("shard").agg(F.sum("n").alias("n"))
+    shards = blocks.groupBy("shard").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, n: s + n)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shards = shards.select("shard", before.alias("shard_start"))  # one row a file
-    own = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("start", F.coalesce(F.sum("n").over(own), F.lit(0))).join(shards, "shard").select(
-        "shard", "block", (F.col("start") + F.col("shard_start")).alias("start"))
+    shards = F.broadcast(shards.select("shard", before.alias("before")))  # one row a file
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,5 +177,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     "n_tokens": pa.array(counts, pa.int64()),
                     "ids": pa.array([found[4 * (b - n): 4 * b] for b, n in zip(ends.tolist(), counts)], pa.binary())})
 
-    return blocks.join(starts, ["shard", "block"]).select("doc_ids", "counts", "control", "data", "start").mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids binary")
+    return (blocks.join(shards, "shard")
+            .select("doc_ids", "counts", "control", "data", (F.col("start") + F.col("before")).alias("start"))
+            .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary"))
