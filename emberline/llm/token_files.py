@@ -2,9 +2,10 @@
 
 A dataset has two tables. ``vocabulary`` gives each id its rank by frequency in the corpus.
 ``blocks`` holds runs of documents in ascending id order; a block has the documents' ids and
-token counts, how many ids its file holds before it, the ranks as one to four bytes each, lowest first (``data``), and for every four
-ranks a control byte with two bits a length (``control``). So readers find all positions by a
-table lookup on the control bytes and a running sum.
+token counts, how many ids its file holds before it (``start``), the ranks as one to four bytes
+each, lowest first (``data``), and for every four ranks a control byte with two bits a length
+(``control``). So readers find all positions by a table lookup on the control bytes and a
+running sum.
 """
 
 from __future__ import annotations
