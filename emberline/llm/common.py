@@ -30,10 +30,7 @@ def run_path(spark: SparkSession, name: str) -> str:
 
     Spark removes them when its JVM ends, as results may still read them until then.
     """
-    path = new_run_dir(spark, name)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    return path
+    return f"{new_run_dir(spark, name)}/files"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from .common import documents_of, slices, stored
 
 END = 0
-#: A worker process keeps the ids of so many words, about 250 MB.
-CACHED_WORDS = 1_000_000
+#: A worker process keeps the ids of so many words, about 200 MB.
+CACHED_WORDS = 800_000
+#: Texts are encoded in runs of so many bytes, as the library needs much memory for each word.
+ENCODED_BYTES = 1 << 20
 #: Bytes taken by each of the four ranks that a control byte describes.
 LENGTHS = np.array([[(c >> (2 * i) & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
 PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -112,7 +114,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_of(model.value), np.array([END], "<u4").tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=ENCODED_BYTES):
             found = [np.frombuffer(x + end, "<u4") for x in encoder.ids(batch["text"].to_pylist())]
             control, data = zip(*map(pack, found))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n": pa.array(map(len, found), pa.int64()),
