@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.functions import json as J
 from emberline.functions.timecols import utc_day
 from emberline.operators.records import (FieldSpec, RecordSchema, classify_frames, encode_frames,
@@ -51,9 +52,13 @@ def decode_to_v2(frames: DataFrame) -> DataFrame:
     return resolve(valid, REGISTRY, CUSTOMER_V2).select(*DECODED_COLUMNS)
 
 
-def customer_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid customer records of every version, resolved to schema 2."""
-    return decode_to_v2(_frames(spark, base_dir))
+def customer_topic_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the valid customer records of every version, resolved to schema 2, to the table
+    ``customers``, and the other frames with the reason to the table ``quarantine``."""
+    out_dir = out_dir or storage.new_run_dir(spark, "customer_topic_decode")
+    frames = _frames(spark, base_dir)
+    storage.write_back(quarantine(frames), f"{out_dir}/quarantine")
+    return storage.write_back(decode_to_v2(frames), f"{out_dir}/customers")
 
 
 def customer_read_as_v1(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,4 +105,4 @@ def framed_records(records: DataFrame, schema_id: int = 2) -> DataFrame:
 
 def framed_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded schema-2 customers re-encoded as registry-framed messages."""
-    return framed_records(customer_topic_decode(spark, base_dir))
+    return framed_records(decode_to_v2(_frames(spark, base_dir)))

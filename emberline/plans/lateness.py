@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.functions.readings import to_celsius
 from emberline.functions.timecols import bucket_end, bucket_start, epoch_us, micros
 from emberline.operators import lateness as L
 from emberline.operators.readings import distinct_readings, valid_readings
+from emberline.operators.tables import UpsertTable
 from emberline.sources import read_table
 
 
@@ -38,11 +40,17 @@ def write_late_outputs(flagged: DataFrame, path: str) -> None:
         "late").parquet(path)
 
 
-def late_readings_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All readings with watermark, is_late and late_for_window (5 s disorder, 10 s windows)."""
-    return late_readings(_readings(spark, base_dir)).select(
+def late_readings_side_output(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write readings on time and late ones apart (5 s disorder, 10 s windows); return both.
+
+    The outputs are the folders ``late=false`` and ``late=true`` of the table ``readings``.
+    """
+    out_dir = out_dir or storage.new_run_dir(spark, "late_readings_side_output")
+    flagged = late_readings(_readings(spark, base_dir)).select(
         "reading_id", "sensor_id", "event_ts", "arrival_ts", "watermark", "is_late",
         "late_for_window")
+    write_late_outputs(flagged, f"{out_dir}/readings")
+    return spark.read.schema(flagged.schema).parquet(f"{out_dir}/readings").select(*flagged.columns)
 
 
 def marker_watermark(spark: SparkSession, base_dir: str, marker: str = "sensor_1",
@@ -80,15 +88,26 @@ def celsius_window_avg_stream(spark: SparkSession, base_dir: str, size: str = "5
 
 
 def window_avg_corrections(spark: SparkSession, base_dir: str, size: str = "5s",
-                           delay: str = "5s") -> DataFrame:
-    """Windows whose emitted mean missed dropped late readings: emitted vs full mean."""
+                           delay: str = "5s", out_dir: str | None = None) -> DataFrame:
+    """Correct the windows whose emitted mean missed dropped late readings: emitted vs full mean.
+
+    The table ``window_means`` first gets the means as emitted, then the corrected ones as
+    upserts. Its corrected rows are returned.
+    """
+    out_dir = out_dir or storage.new_run_dir(spark, "window_avg_corrections")
     fated = _celsius_fates(spark, base_dir, size, delay)
     kept = F.col("fate") == "on_time"
     out = fated.groupBy("sensor_id", "window_end").agg(
         F.avg(F.when(kept, F.col("celsius"))).alias("emitted_avg"),
         F.avg("celsius").alias("full_avg"),
         F.count(F.when(~kept, 1)).alias("n_dropped"))
-    return out.filter(F.col("n_dropped") > 0)
+    windows = storage.write_back(out, f"{out_dir}/windows")
+    means = UpsertTable(spark, f"{out_dir}/window_means", ["sensor_id", "window_end"], ["revision"])
+    emitted = windows.filter(F.col("emitted_avg").isNotNull())
+    means.upsert(emitted.withColumn("revision", F.lit(0)).withColumn("avg_celsius", F.col("emitted_avg")), "0")
+    late = windows.filter(F.col("n_dropped") > 0)
+    means.upsert(late.withColumn("revision", F.lit(1)).withColumn("avg_celsius", F.col("full_avg")), "1")
+    return means.read().filter(F.col("revision") == 1).select(*out.columns)
 
 
 def early_window_results(spark: SparkSession, base_dir: str, size: str = "10s",

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.functions import json as J
 from emberline.functions.timecols import bucket_start, epoch_us, seconds_between, utc_day
 from emberline.operators import posts as P
+from emberline.operators.tables import UpsertTable
 from emberline.sources import read_table
 
 TRACKED_TERMS = ["thermal", "outage"]
@@ -17,9 +19,16 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "post_log")
 
 
-def post_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The posts table: one row per id from its first well-formed record."""
-    return P.unique_posts(_log(spark, base_dir)).select("id", "text", "created_at", "timestamp_ms")
+def post_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the table ``posts``: one row per id from its first well-formed record.
+
+    Records that fail parsing go to the table ``quarantine`` with the reason.
+    """
+    out_dir = out_dir or storage.new_run_dir(spark, "post_stream_load")
+    log = _log(spark, base_dir)
+    storage.write_back(rejected_posts(log), f"{out_dir}/quarantine")
+    return storage.write_back(P.unique_posts(log).select("id", "text", "created_at", "timestamp_ms"),
+                              f"{out_dir}/posts")
 
 
 def rejected_posts(log: DataFrame) -> DataFrame:
@@ -34,9 +43,10 @@ def keyword_posts(log: DataFrame, terms: list[str] = TRACKED_TERMS) -> DataFrame
     return posts.select("id", F.col("id").cast("string").alias("msg_key"), "value")
 
 
-def keyword_post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts mentioning 'thermal' or 'outage', keyed by id for publishing."""
-    return keyword_posts(_log(spark, base_dir))
+def keyword_post_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the posts mentioning 'thermal' or 'outage' to the log ``keyword_posts``, keyed by id."""
+    out_dir = out_dir or storage.new_run_dir(spark, "keyword_post_stream")
+    return storage.write_back(keyword_posts(_log(spark, base_dir)), f"{out_dir}/keyword_posts")
 
 
 def hashtag_trends(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
@@ -106,14 +116,19 @@ def document_operations(log: DataFrame) -> DataFrame:
     return puts.unionByName(deletes)
 
 
+def document_store(spark: SparkSession, path: str) -> UpsertTable:
+    """A store of documents by id, in which the last operation in log order decides."""
+    return UpsertTable(spark, path, ["id"], [*P.LOG_ORDER, "topic", "op"])
+
+
 def current_documents(operations: DataFrame) -> DataFrame:
-    """Apply puts and deletes in log order: the last operation per id decides."""
-    last = F.max(F.struct(*P.LOG_ORDER, "topic", "op", "doc")).alias("_last")
-    decided = operations.groupBy("id").agg(last)
-    return (decided.filter(F.col("_last.op") == "put")
-            .select("id", F.col("_last.doc").alias("doc")))
+    """The documents of a store: ids whose last operation is a put."""
+    return operations.filter(F.col("op") == "put").select("id", "doc")
 
 
-def post_document_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current post documents by id after applying puts and deletes in log order."""
-    return current_documents(document_operations(_log(spark, base_dir)))
+def post_document_index(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply puts and deletes of posts to the store ``documents`` and return what it holds."""
+    out_dir = out_dir or storage.new_run_dir(spark, "post_document_index")
+    store = document_store(spark, f"{out_dir}/documents")
+    store.upsert(document_operations(_log(spark, base_dir)), "log")
+    return current_documents(store.read())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.functions.readings import shortest_double_text, smoke_level, to_celsius
 from emberline.functions.timecols import utc_day
 from emberline.operators.readings import distinct_readings, valid_readings
@@ -47,10 +48,15 @@ def threshold_routes(df: DataFrame, threshold: float = 100.0) -> DataFrame:
     return with_route(df, [(F.col("temperature") < threshold, "low")], "high")
 
 
-def split_by_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every valid reading with its route by the 100 F threshold."""
-    df = valid_readings(_readings(spark, base_dir))
-    return threshold_routes(df).select("reading_id", "sensor_id", "event_ts", "temperature", "route")
+def split_by_threshold(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every valid reading to the output of its route by the 100 F threshold.
+
+    The outputs are the folders ``route=low`` and ``route=high`` of the table ``readings``.
+    """
+    out_dir = out_dir or storage.new_run_dir(spark, "split_by_threshold")
+    routed = threshold_routes(valid_readings(_readings(spark, base_dir)))
+    return storage.write_back(routed.select("reading_id", "sensor_id", "event_ts", "temperature", "route"),
+                              f"{out_dir}/readings", "route")
 
 
 def freezing_alarm_outputs(valid: DataFrame, below: float = 32.0) -> dict[str, DataFrame]:

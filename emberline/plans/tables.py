@@ -159,9 +159,12 @@ def update_matched(target: DataFrame, updates: DataFrame) -> DataFrame:
         .alias("reading_description"), "sensor_id")
 
 
-def reading_updates_apply(spark: SparkSession, base_dir: str) -> DataFrame:
-    """db_readings after applying the change feed to matched readings."""
-    return update_matched(_db(spark, base_dir), read_table(spark, base_dir, "reading_updates"))
+def reading_updates_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the change feed to the matched readings of db_readings; the table ``readings`` is its
+    new version."""
+    out_dir = out_dir or storage.new_run_dir(spark, "reading_updates_apply")
+    return storage.write_back(update_matched(_db(spark, base_dir), read_table(spark, base_dir, "reading_updates")),
+                              f"{out_dir}/readings")
 
 
 def upsert_changes(target: DataFrame, updates: DataFrame) -> DataFrame:
@@ -176,9 +179,12 @@ def upsert_changes(target: DataFrame, updates: DataFrame) -> DataFrame:
         .alias("reading_description"), "sensor_id")
 
 
-def reading_changes_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """db_readings after upserting the change feed by reading id."""
-    return upsert_changes(_db(spark, base_dir), read_table(spark, base_dir, "reading_updates"))
+def reading_changes_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the change feed into db_readings by reading id; the table ``readings`` is its new
+    version. Applying the feed to that version again changes nothing."""
+    out_dir = out_dir or storage.new_run_dir(spark, "reading_changes_upsert")
+    return storage.write_back(upsert_changes(_db(spark, base_dir), read_table(spark, base_dir, "reading_updates")),
+                              f"{out_dir}/readings")
 
 
 def apply_retention(spark: SparkSession, base_dir: str, now: str = "2025-03-31 00:00:00",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.operators import topics as TP
 from emberline.operators.readings import distinct_readings
 from emberline.sources import read_table
@@ -22,11 +23,24 @@ def topic_replay(spark: SparkSession, base_dir: str, topic: str = "posts", parti
     return TP.replay(log, topic, partition, start_offset, n).select(*LOG_COLUMNS)
 
 
-def topic_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Post-topic records not yet consumed by the committed offsets."""
-    log = read_table(spark, base_dir, "post_log")
-    committed = TP.committed_offsets(spark, COMMITTED_POST_OFFSETS)
-    return TP.after_committed(log, committed).select(*LOG_COLUMNS)
+def consume(log: DataFrame, committed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the records after the committed offsets to ``path``; then work out the new offsets.
+
+    The offsets, one a topic partition, count only what is written. So a run that stops before
+    they are saved is repeated, and one that starts from them reads nothing twice.
+    """
+    records = storage.write_back(TP.after_committed(log, committed).select(*LOG_COLUMNS), path)
+    return records, TP.next_committed(records, committed)
+
+
+def topic_resume(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the post-topic records after the committed offsets into the table ``records``, then
+    commit the new offsets in the table ``offsets``."""
+    out_dir = out_dir or storage.new_run_dir(spark, "topic_resume")
+    records, committed = consume(read_table(spark, base_dir, "post_log"),
+                                 TP.committed_offsets(spark, COMMITTED_POST_OFFSETS), f"{out_dir}/records")
+    committed.write.parquet(f"{out_dir}/offsets")
+    return records
 
 
 def topic_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +58,11 @@ def readings_as_records(readings: DataFrame, partitions: int = 4) -> DataFrame:
     return TP.assign_offsets(keyed, ["arrival_ts", "reading_id"], "arrival_ts")
 
 
-def topic_write_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings as records of a 4-partition topic keyed by sensor id."""
+def topic_write_partitioned(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the readings to the log ``readings``, keyed by sensor id, a folder for each of its
+    four partitions."""
+    out_dir = out_dir or storage.new_run_dir(spark, "topic_write_partitioned")
     records = readings_as_records(read_table(spark, base_dir, "sensor_readings"))
-    return records.select("reading_id", "msg_key", F.col("partition").cast("int"), "offset")
+    return storage.write_back(
+        records.select("reading_id", "msg_key", F.col("partition").cast("int").alias("partition"), "offset"),
+        f"{out_dir}/readings", "partition")

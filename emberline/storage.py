@@ -28,8 +28,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/emberline/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of a job, below the shared checkpoint folder.
+
+    It is removed when the session's JVM ends, as results may be read from it until then. Jobs
+    whose outputs are to stay take a folder for them.
+    """
+    path = f"{checkpoint_root(spark)}/emberline/{job}/{uuid.uuid4().hex}"
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+    fs.deleteOnExit(p)  # knows only folders that exist
+    return path
+
+
+def write_back(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as the table at ``path`` and return the stored rows.
+
+    Each value of the ``partition_by`` columns gets its own folder.
+    """
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _fs(spark: SparkSession, path: str):
