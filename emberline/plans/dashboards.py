@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.functions.readings import SENSOR_ERROR
-from emberline.functions.timecols import (bucket_end, bucket_start, epoch_us, micros,
+from emberline.functions.timecols import (bucket_start, epoch_us, micros,
                                           seconds_between, utc_day, utc_hour_of_day, utc_micros)
 from emberline.operators import dashboard as D
 from emberline.operators.readings import distinct_readings, valid_readings
-from emberline.sources import read_table
+from emberline.sources import read_table, table_path
+from emberline.streaming.serving import SensorServingTables
 
 NOW = "2025-03-31 00:00:00"
 
@@ -121,32 +123,25 @@ def series_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("_last.event_ts").alias("current_ts"))
 
 
-def latest_reading(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sensor, the reading with the greatest (event_ts, reading_id)."""
-    last = F.max(F.struct("event_ts", "reading_id", "temperature")).alias("_last")
-    out = _valid(spark, base_dir, dedupe=False).groupBy("sensor_id").agg(last)
-    return out.select("sensor_id", "_last.reading_id", "_last.event_ts", "_last.temperature")
-
-
-def latest_window_max(valid: DataFrame, sensors: DataFrame | None, size: str = "10s") -> DataFrame:
-    """Per sensor, the end and maximum of its latest window; registered sensors without data read 0.0."""
-    last = F.max(F.struct(bucket_end("event_ts", size).alias("window_end"),
-                          F.col("temperature").alias("t"))).alias("_w")
-    per_sensor = valid.groupBy("sensor_id").agg(last).select(
-        "sensor_id", F.col("_w.window_end").alias("window_end"),
-        F.col("_w.t").alias("max_temperature"))
-    if sensors is None:
-        return per_sensor
-    registered = sensors.select("sensor_id").distinct()
-    return (registered.join(per_sensor, "sensor_id", "full")
-            .select("sensor_id", "window_end",
-                    F.coalesce("max_temperature", F.lit(0.0)).alias("max_temperature")))
-
-
-def latest_window_max_serving(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serving-table contents: every sensor's latest 10-second window maximum."""
-    return latest_window_max(_valid(spark, base_dir, dedupe=False),
-                             read_table(spark, base_dir, "sensors"))
+def _serving(spark: SparkSession, base_dir: str, out_dir: str) -> SensorServingTables:
+    """Serving tables below ``out_dir`` after all readings so far; a later call goes on from there."""
+    tables = SensorServingTables(spark, table_path(base_dir, "sensor_readings"), out_dir)
+    tables.seed_sensors(read_table(spark, base_dir, "sensors"))
+    tables.start(f"{out_dir}/checkpoint").awaitTermination()
+    return tables
+
+
+def latest_reading(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the readings into a serving table: per sensor, the one with the greatest
+    (event_ts, reading_id)."""
+    tables = _serving(spark, base_dir, out_dir or storage.new_run_dir(spark, "latest_reading"))
+    return tables.latest_reading.read().select("sensor_id", "reading_id", "event_ts", "temperature")
+
+
+def latest_window_max_serving(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the readings into a serving table: every sensor's latest 10-second window maximum."""
+    tables = _serving(spark, base_dir, out_dir or storage.new_run_dir(spark, "latest_window_max"))
+    return tables.latest_window_max.read().select("sensor_id", "window_end", "max_temperature")
 
 
 def sensor_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,8 +101,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a folder of parquet files shaped like a raw table."""
+    """Streaming scan of parquet files shaped like a raw table: those of a folder, or a single one."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.endswith(".parquet"):  # a stream takes a single file only as a pattern, here of that name alone
+        path = f"{path[:-1]}[t]"
     return reader.parquet(path)
