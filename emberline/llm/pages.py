@@ -26,8 +26,10 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "option": ({"option"}, {"select"})}
-#: Elements, and words in a class, id or role, that mark what is not the article.
-ASIDE = frozenset("""nav header footer aside form script style noscript template iframe button select menu dialog head
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are not the article. Words in a class, id or role, forms and headers only hint
+#: at that, as wrappers of the whole article have them too.
+ASIDE = frozenset("""nav footer aside script style noscript template iframe button select menu dialog head
     title textarea svg canvas object audio video map search noembed noframes xmp""".split())
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion
     sidebar sidebars comment comments disqus cookie cookies consent notice notices newsletter subscribe subscription
@@ -36,19 +38,22 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
 
 
 class Node:
-    """An element, with the characters and tags below it, and those of them that are links."""
+    """An element, with the characters and tags below it, and those of them that are links.
 
-    __slots__ = ("aside", "chars", "children", "link_chars", "link_tags", "name", "parent", "tags")
+    ``marked`` is set for the elements that hold an article or main element or a first heading.
+    """
+
+    __slots__ = ("aside", "chars", "children", "hint", "link_chars", "link_tags", "marked", "name", "parent", "tags")
 
-    def __init__(self, name: str, parent: Node | None, aside: bool):
-        self.name, self.parent, self.aside = name, parent, aside
+    def __init__(self, name: str, parent: Node | None, aside: bool = False, hint: bool = False, marked: bool = False):
+        self.name, self.parent, self.aside, self.hint, self.marked = name, parent, aside, hint, marked
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
 def parse(html: str) -> Node:
     """The page as a tree. Unclosed and stray tags are repaired as browsers do in the common cases."""
-    root = node = Node("html", None, False)
+    root = node = Node("html", None)
     at, text = 0, html
     while match := TAG.search(text, at):
         if match.start() > at:
@@ -72,8 +77,12 @@ def parse(html: str) -> Node:
                     top = top.parent
                 if top and top.name in ends:
                     node = top.parent
-        words = {w for m in NAMES.finditer(match[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-        new = Node(name, node, name in ASIDE or (name not in ("body", "article", "main") and bool(words & ASIDE_WORDS)))
+        words = {w for m in NAMES.finditer(match[3]) if name != "p" or m[0][:2].lower() != "id"
+                 for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+        hint = name in ("form", "header") or (
+            name not in ("body", "article", "main") and name not in HEADINGS and bool(words & ASIDE_WORDS))
+        # Readers' comments are often articles of their own.
+        new = Node(name, node, name in ASIDE, hint, name in ("main", "h1") or (name == "article" and "comment" not in words))
         node.children.append(new)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(text, at)
@@ -95,16 +104,10 @@ def _elements(root: Node) -> list[Node]:
     return out
 
 
-def main_node(root: Node) -> Node:
-    """The element that holds the article, found by composite text density.
-
-    An element's density is its characters per tag, adjusted by the share of links in it and in
-    the body. The element whose children's densities have the highest sum holds most of the
-    running text. On the path from there up to the body, elements that are as dense as the body
-    belong to the article too.
-    """
-    nodes = _elements(root)
+def _count(nodes: list[Node]) -> None:
+    """Fill in the counts of ``nodes``, which come parents first."""
     for node in reversed(nodes):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child) - child.count(" ")
@@ -113,8 +116,49 @@ def main_node(root: Node) -> Node:
                 node.tags += child.tags + 1
                 node.link_chars += child.link_chars
                 node.link_tags += child.link_tags + (child.name == "a")
+                node.marked |= child.marked
         if node.name == "a":
             node.link_chars = node.chars
+
+
+def _inside(node: Node) -> Node | None:
+    """The nearest article or main element around ``node``."""
+    above = node.parent
+    while above and above.name not in ("article", "main"):
+        above = above.parent
+    return above
+
+
+def _follow_hints(root: Node) -> list[Node]:
+    """Set aside the elements with a hint, and return the others with their counts.
+
+    An element stays if it holds an article or main element, a first heading, or most of the
+    unlinked text. The last does not count beside an article, as readers' comments can be longer
+    than it; headers stay for a heading only within an article.
+    """
+    nodes = _elements(root)
+    _count(nodes)
+    named = any(n.name in ("article", "main") for n in nodes)
+    hinted = [n for n in nodes if n.hint]
+    for node in hinted:
+        within = _inside(node) is not None
+        most = 2 * (node.chars - node.link_chars) > root.chars - root.link_chars
+        node.aside = not (node.marked and (within or node.name != "header") or most and (within or not named))
+    if any(n.aside for n in hinted):
+        nodes = _elements(root)
+        _count(nodes)
+    return nodes
+
+
+def main_node(root: Node) -> Node:
+    """The element that holds the article, found by composite text density.
+
+    An element's density is its characters per tag, adjusted by the share of links in it and in
+    the body. The element whose children's densities have the highest sum holds most of the
+    running text. On the path from there up to the body, elements that are as dense as the body
+    belong to the article too.
+    """
+    nodes = _follow_hints(root)
     body = next((n for n in nodes if n.name == "body"), root)
     share = body.link_chars / max(body.chars, 1)
 
@@ -166,7 +210,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Extract the main text of every page from its whole ``html``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out, by their element, or a word in their class, id or role. Returns ``page_id``, ``url`` and
+    out, by their element, or a word in their class, id or role unless they hold the article. Returns ``page_id``, ``url`` and
     ``text``. Null and empty pages, and pages without an article, have an empty text. Repeated
     rows are extracted alike.
     """

@@ -196,6 +196,21 @@ def test_pages(spark):
     assert pages.extract_text(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='content has-sidebar'>{}</div>", "<div class=elementor-widget-container>{}</div>", "<form id=page-form>{}</form>"])
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_wrappers_named_like_asides_keep_the_article(wrapper, inner):
+    text = f"<h2 id=notice-period>Notice period</h2><p id=share-price>{prose(80)}</p><p>{prose(81)}</p>"
+    html = "<body>" + wrapper.format(inner.format(text)) + "<div class=sidebar><p>More to read</p></div></body>"
+    assert pages.main_text(html) == f"Notice period\n\n{prose(80)}\n\n{prose(81)}"
+
+
+def test_headers_within_an_article_keep_its_heading():
+    html = f"""<body><header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{prose(80)}</p></article>
+        <div id=comments><article class=comment><p>{prose(81, 200)}</p></article></div></body>"""
+    assert pages.main_text(html) == f"Title\n\n{prose(80)}"
+
+
 def test_near_duplicates(spark, odd_docs, monkeypatch):
     rows = simhash.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
