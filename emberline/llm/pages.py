@@ -27,6 +27,8 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "option": ({"option"}, {"select"})}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that arrange other elements. What lies directly in any other one is its text.
+WRAPPERS = frozenset("body div section article main center form table tbody tr td".split())
 #: Elements that are not the article. Words in a class, id or role, forms and headers only hint
 #: at that, as wrappers of the whole article have them too.
 ASIDE = frozenset("""nav footer aside script style noscript template iframe button select menu dialog head
@@ -40,13 +42,15 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
 class Node:
     """An element, with the characters and tags below it, and those of them that are links.
 
-    ``marked`` is set for the elements that hold an article or main element or a first heading.
+    ``marked`` is set for the elements that hold an article or main element or a first heading,
+    ``kept`` for those whose text is the page's main text.
     """
 
-    __slots__ = ("aside", "chars", "children", "hint", "link_chars", "link_tags", "marked", "name", "parent", "tags")
+    __slots__ = ("aside", "chars", "children", "hint", "kept", "link_chars", "link_tags", "marked", "name", "parent", "tags")
 
     def __init__(self, name: str, parent: Node | None, aside: bool = False, hint: bool = False, marked: bool = False):
         self.name, self.parent, self.aside, self.hint, self.marked = name, parent, aside, hint, marked
+        self.kept = False
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
@@ -150,13 +154,54 @@ def _follow_hints(root: Node) -> list[Node]:
     return nodes
 
 
-def main_node(root: Node) -> Node:
-    """The element that holds the article, found by composite text density.
+def _plain(node: Node) -> int:
+    return node.chars - node.link_chars
+
+
+def _is_split(node: Node, inner: Node) -> bool:
+    """True if the article goes on in ``node`` outside its child ``inner``.
+
+    That is so if another child, or the text directly in ``node``, has a third of the text of
+    ``inner``, or if an element below the body has paragraphs or headings beside ``inner``.
+    """
+    own = sum(len(c) - c.count(" ") for c in node.children if isinstance(c, str) and not c.isspace())
+    for c in node.children:
+        if isinstance(c, Node) and c is not inner and not c.aside:
+            if c.name not in WRAPPERS:
+                own += _plain(c)
+                if node.name not in ("html", "body") and _plain(c) and (c.name == "p" or c.name in HEADINGS):
+                    return True
+            elif 3 * _plain(c) >= _plain(inner) > 0:
+                return True
+    return 3 * own >= _plain(inner)
+
+
+def _whole(root: Node, best: Node) -> Node:
+    """The element with the whole article of which ``best`` is the densest part."""
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    for name in ("article", "main"):
+        named = [n for n in path if n.name == name]
+        if named:
+            return named[-1]
+    on_path, node = {id(n) for n in path}, root
+    while True:
+        below = [c for c in node.children if isinstance(c, Node) and not c.aside]
+        inner = next((c for c in below if id(c) in on_path), None) or max(below, key=_plain, default=None)
+        if inner is None or inner.name not in WRAPPERS or _is_split(node, inner):
+            return node
+        node = inner
+
+
+def keep_main(root: Node) -> None:
+    """Set ``kept`` for the elements with the main text, found by composite text density.
 
     An element's density is its characters per tag, adjusted by the share of links in it and in
     the body. The element whose children's densities have the highest sum holds most of the
-    running text. On the path from there up to the body, elements that are as dense as the body
-    belong to the article too.
+    running text. It is kept with the whole article around it. Of the rest of the page, only
+    articles, first headings with what stands beside them, and elements as dense as the least
+    dense one on the path from there to the article's element are kept.
     """
     nodes = _follow_hints(root)
     body = next((n for n in nodes if n.name == "body"), root)
@@ -174,9 +219,18 @@ def main_node(root: Node) -> Node:
         own = sum(dense[id(c)] for c in node.children if isinstance(c, Node) and not c.aside)
         if own > most and (node is body or node.name not in ("html", "body")):
             best, most = node, own
-    while best is not body and best.parent and dense[id(best.parent)] >= dense[id(body)]:
-        best = best.parent
-    return best
+    whole = _whole(root, best)
+    least, node = dense[id(whole)], best
+    while node and node is not whole:
+        least, node = min(least, dense[id(node)]), node.parent
+    around, node = set(), whole.parent
+    while node:
+        around.add(id(node))
+        node = node.parent
+    for node in nodes:
+        if id(node) not in around:
+            beside = node.parent and node.parent.name == "main" and node.name not in WRAPPERS
+            node.kept = node is whole or node.marked or beside or (dense[id(node)] >= least and not _menu(node))
 
 
 def _menu(node: Node) -> bool:
@@ -186,22 +240,25 @@ def _menu(node: Node) -> bool:
 
 def main_text(html: str) -> str:
     """The text blocks of the article in page order, each on one line, with a blank line between."""
+    root = parse(html)
+    keep_main(root)
     blocks: list[list[str]] = [[]]
-    stack: list[Node | str | None] = [main_node(parse(html))]
+    stack: list[tuple[Node | str | None, bool]] = [(root, False)]
     while stack:
-        item = stack.pop()
+        item, kept = stack.pop()
         if item is None:
             blocks.append([])
         elif isinstance(item, str):
-            blocks[-1].append(unescape(item))
+            if kept:
+                blocks[-1].append(unescape(item))
         elif item.name == "br":
             blocks[-1].append(" ")
         elif not item.aside and not _menu(item):
-            block = item.name in BLOCKS
-            if block:
+            kept = kept or item.kept
+            if item.name in BLOCKS:
                 blocks.append([])
-                stack.append(None)
-            stack.extend(reversed(item.children))
+                stack.append((None, kept))
+            stack.extend((c, kept) for c in reversed(item.children))
     lines = (" ".join("".join(block).split()) for block in blocks)
     return "\n\n".join(line for line in lines if line)
 

@@ -211,6 +211,26 @@ def test_headers_within_an_article_keep_its_heading():
     assert pages.main_text(html) == f"Title\n\n{prose(80)}"
 
 
+PLAIN_PARTS = """<div>We use small files to remember you.</div>{}<div><p>Buy two lamps, pay for one.</p></div>
+    <div><b>Ann</b><p>I liked this one.</p></div>"""
+
+
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("page", ["<body>{}</body>", "<body><div><div><a href=a>Home</a> <a href=b>News</a></div>{}</div></body>"])
+def test_plain_boilerplate_beside_the_article_is_left_out(page, article):
+    parts = ["Title", prose(80), "Short one.", prose(81), prose(82, 40)]
+    text = f"<h1>{parts[0]}</h1>" + "".join(f"<p>{x}</p>" for x in parts[1:])
+    assert pages.main_text(page.format(PLAIN_PARTS.format(article.format(text)))) == "\n\n".join(parts)
+
+
+@pytest.mark.parametrize("page", [
+    "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p>", "<div><h1>{}</h1></div><div><p>{}</p></div><div><p>{}</p><p>{}</p></div>",
+    "<div><h1>{}</h1><div>{}</div><h2>{}</h2><div>{}</div></div>", "<h1>{}</h1><div>{}<br><br>{}<p>{}</div>"])
+def test_articles_in_several_parts_stay_whole(page):
+    parts = ["Title", prose(80), "Short one.", prose(82, 40)]
+    assert pages.main_text(f"<body>{page.format(*parts)}</body>").split() == " ".join(parts).split()
+
+
 def test_near_duplicates(spark, odd_docs, monkeypatch):
     rows = simhash.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
