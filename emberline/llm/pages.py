@@ -201,7 +201,8 @@ def keep_main(root: Node) -> None:
     the body. The element whose children's densities have the highest sum holds most of the
     running text. It is kept with the whole article around it. Of the rest of the page, only
     articles, first headings with what stands beside them, and elements as dense as the least
-    dense one on the path from there to the article's element are kept.
+    dense one on the path from there to the article's element are kept. Menus outside articles
+    are set aside.
     """
     nodes = _follow_hints(root)
     body = next((n for n in nodes if n.name == "body"), root)
@@ -227,10 +228,21 @@ def keep_main(root: Node) -> None:
     while node:
         around.add(id(node))
         node = node.parent
+    inside: set[int] = set()
     for node in nodes:
+        if node is whole or node.name in ("article", "main") or id(node.parent) in inside:
+            inside.add(id(node))
+        elif id(node) not in around and not node.marked and _menu(node):
+            node.aside = True
         if id(node) not in around:
             beside = node.parent and node.parent.name == "main" and node.name not in WRAPPERS
-            node.kept = node is whole or node.marked or beside or (dense[id(node)] >= least and not _menu(node))
+            node.kept = node is whole or node.marked or beside or dense[id(node)] >= least
+    if whole.name in ("html", "body"):  # the article has no element of its own: menus end where it begins
+        for child in whole.children:
+            if isinstance(child, Node):
+                if child.marked or child.name == "p" or child.name in HEADINGS:
+                    break
+                child.aside |= _menu(child)
 
 
 def _menu(node: Node) -> bool:
@@ -253,7 +265,7 @@ def main_text(html: str) -> str:
                 blocks[-1].append(unescape(item))
         elif item.name == "br":
             blocks[-1].append(" ")
-        elif not item.aside and not _menu(item):
+        elif not item.aside:
             kept = kept or item.kept
             if item.name in BLOCKS:
                 blocks.append([])

@@ -231,6 +231,17 @@ def test_articles_in_several_parts_stay_whole(page):
     assert pages.main_text(f"<body>{page.format(*parts)}</body>").split() == " ".join(parts).split()
 
 
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>", "{}"])
+def test_lists_of_links_stay_within_the_article_only(article):
+    links = [f"<a href={k}>{prose(k, 3)}</a>" for k in range(90, 94)]
+    text = (f"<h1>Title</h1><p>{prose(80)}</p><p>{prose(81)}</p><p>{', '.join(links)}</p>"
+            f"<table>{''.join(f'<tr><td>{x}' for x in links)}</table><ul>{''.join(f'<li>{x}' for x in links)}</ul>")
+    names = [prose(k, 3) for k in range(90, 94)]
+    want = ["Title", prose(80), prose(81), ", ".join(names), *names, *names]
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>News</a><li><a href=c>Sport</a></ul>"
+    assert pages.main_text(f"<body>{menu}{article.format(text)}</body>") == "\n\n".join(want)
+
+
 def test_near_duplicates(spark, odd_docs, monkeypatch):
     rows = simhash.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
