@@ -2,7 +2,8 @@
 
 A seed is the hash of five words at fixed offsets in a window of eight; the words between may
 differ. Documents are hashed at every second word, benchmark items at every word. With these
-masks, any overlap of 13 words with up to two substitutions shares a seed, wherever it begins.
+masks, any overlap of 13 words with up to two substitutions shares a seed, wherever it begins;
+so does any of nine words without one.
 Everything runs as Spark SQL functions, joins and groupings.
 """
 
@@ -17,6 +18,8 @@ MASKS = ((0, 1, 4, 6, 7), (0, 1, 5, 6, 7))
 SPAN = 8
 OVERLAP = 13
 MOST_SUBSTITUTED = 2
+#: Shorter items need not share a seed with a document that holds them.
+SHORTEST_ITEM = SPAN + 1
 #: A benchmark of up to so many seeds (16 bytes each) is sent to every executor; the seeds of a
 #: larger one are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
@@ -32,24 +35,25 @@ def _seeds(step: int) -> str:
             f"sequence(0, size(words) - {SPAN}, {step}), i -> array({each}))) END")
 
 
-#: Of all windows of the overlap's length in the aligned words, the most equal ones and where.
-BEST_WINDOW = f"""array_max(transform(sequence(0, size(equal) - {OVERLAP}), k -> struct(
-    aggregate(slice(equal, k + 1, {OVERLAP}), 0, (n, e) -> n + e) AS n, -k AS k)))"""
+#: Of all windows of ``span`` words in the aligned words, the most equal ones and where.
+BEST_WINDOW = """array_max(transform(sequence(0, size(equal) - span), k -> struct(
+    aggregate(slice(equal, k + 1, span), 0, (n, e) -> n + e) AS n, -k AS k)))"""
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the documents that hold a passage of a benchmark item.
 
     A leak is an alignment in which 13 consecutive words of an item are in the document with at
-    most two of them substituted; case, punctuation and white space don't count. Returns a row
+    most two of them substituted, or a whole item of 9 to 12 words with none substituted; case,
+    punctuation and white space don't count. Returns a row
     for each document and item: ``doc_id``, ``item_id``, ``start`` (the word of the document at
     which its best such window begins) and ``n_equal`` (equal words in it).
 
-    Null and empty texts, and items under 13 words, match nothing. Rows with a null id are not
+    Null and empty texts, and items under 9 words, match nothing. Rows with a null id are not
     reported, as nothing could name them. Repeated rows and ids are reported once.
     """
     items = stored(benchmark.selectExpr("CAST(item_id AS long) AS item_id", f"{WORDS} AS words")
-                   .where(f"item_id IS NOT NULL AND size(words) >= {OVERLAP}"), "items")
+                   .where(f"item_id IS NOT NULL AND size(words) >= {SHORTEST_ITEM}"), "items")
     seeds = stored(items.select("item_id", F.explode(F.expr(_seeds(1))).alias("s")).select(
         "item_id", F.col("s.seed").alias("seed"), F.col("s.at").alias("item_at")), "seeds")
     if seeds.count() <= BROADCAST_SEEDS:
@@ -61,14 +65,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lines = stored(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
                    "alignments")
     aligned = (lines.join(words, "doc_id").join(items.withColumnRenamed("words", "item"), "item_id")
-               .selectExpr("doc_id", "item_id", "greatest(shift, 0) AS first", """
+               .selectExpr("doc_id", "item_id", "greatest(shift, 0) AS first", f"least(size(item), {OVERLAP}) AS span", """
                    CASE WHEN least(shift + size(item), size(words)) > greatest(shift, 0) THEN
                    transform(sequence(greatest(shift, 0), least(shift + size(item), size(words)) - 1),
                              i -> CAST(get(words, i) = get(item, i - shift) AS int)) END AS equal""")
-               .where(f"size(equal) >= {OVERLAP}"))
-    best = aligned.select("doc_id", "item_id", "first", F.expr(BEST_WINDOW).alias("best")).select(
+               .where("size(equal) >= span"))
+    best = aligned.select("doc_id", "item_id", "first", "span", F.expr(BEST_WINDOW).alias("best")).where(
+        f"best.n >= span - IF(span = {OVERLAP}, {MOST_SUBSTITUTED}, 0)").select(
         "doc_id", "item_id", F.struct(F.col("best.n").alias("n_equal"),
                                       (F.col("best.k") - F.col("first")).alias("before")).alias("best"))
-    return (best.where(F.col("best.n_equal") >= OVERLAP - MOST_SUBSTITUTED)
-            .groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+    return (best.groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
             .select("doc_id", "item_id", (-F.col("best.before")).alias("start"), "best.n_equal"))

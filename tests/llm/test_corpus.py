@@ -138,6 +138,16 @@ def test_leaks(spark, odd_docs):
     assert leaks.benchmark_leaks(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = {n: prose(200 + n, n) for n in range(9, 13)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts = [(10 * n + k, f"{prose(n, 30 + k)} {item} {prose(n + 50, 20)}") for n, item in items.items() for k in (0, 1)]
+    near = [(1000 + n, f"{prose(n)} {item.replace(item.split()[4], 'other')} {prose(n + 50)}") for n, item in items.items()]
+    found = leaks.benchmark_leaks(docs_of(spark, texts + near), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.n_equal) for r in found) == [
+        (10 * n + k, n, 30 + k, n) for n in items for k in (0, 1)]
+
+
 def test_secrets(spark, odd_docs):
     draw = random.Random(4)
     key = "".join(draw.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOP0123456789") for _ in range(40))
