@@ -57,6 +57,17 @@ def random_runs(text: str, least: float) -> list[tuple[int, int]]:
     return runs
 
 
+def left_over(run: tuple[int, int], spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The parts of ``run`` outside all ``spans`` that are long enough to be a secret."""
+    at, stop = run
+    parts = []
+    for a, b, _ in spans:
+        if a < stop and at < b:
+            parts.append((at, a))
+            at = b
+    return [(a, b) for a, b in [*parts, (at, stop)] if b - a >= WINDOW]
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     """(start, stop, kind) of every secret, in order of start, then kind."""
     found = []
@@ -70,8 +81,10 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
         found += [(a + x.start(), a + x.end(), "hex") for x in HEX.finditer(own)]
         if not allowed.fullmatch(own):
             least = next(bits for kind, bits in CLASSES if kind.fullmatch(own))
-            random += [(a + x, a + y, "entropy") for x, y in random_runs(own, least)]
-    found += [r for r in random if not any(a < r[1] and r[0] < b for a, b, _ in found)]
+            random += [(a + x, a + y) for x, y in random_runs(own, least)]
+    if random:
+        found.sort()
+        found += [(a, b, "entropy") for parts in [left_over(r, found) for r in random] for a, b in parts]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
@@ -81,7 +94,7 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     Kinds: ``assign`` (a credential's name, a sign and a value), ``access`` (cloud access keys),
     ``hex`` (24 or more hexadecimal digits) and ``entropy`` (other strings whose characters are
     as mixed as random ones, unless a pattern of ``allowed`` fits them). The last kind only adds
-    what the others don't touch. Returns ``doc_id`` and ``secrets``, an array of ``start``,
+    what the others don't cover. Returns ``doc_id`` and ``secrets``, an array of ``start``,
     ``stop`` (code points, end exclusive) and ``kind``. Null and empty texts have none.
     """
 

@@ -160,6 +160,20 @@ def test_secrets(spark, odd_docs):
     assert key not in masked[0].text and masked[0].text.count("[secret]") == 4 and masked[1].text is None
 
 
+@pytest.mark.parametrize("joint", "/_-+=")
+def test_joined_credentials_are_both_found(joint):
+    draw = random.Random(6)
+    fine = re.compile("|".join(f"(?:{x})" for x in secrets.ALLOWED))
+    for _ in range(50):  # made-up keys
+        key_id = "AKIA" + "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))
+        key = "".join(draw.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(40))
+        alone = [key[a:b] for a, b, _ in secrets.find_secrets(key, fine)]
+        for text in (f"use {key_id}{joint}{key} here", f"use {key}{joint}{key_id} here"):
+            found = [(kind, text[a:b]) for a, b, kind in secrets.find_secrets(text, fine)]
+            assert ("access", key_id) in found and alone
+            assert all(any(kind == "entropy" and own in x for kind, x in found) for own in alone)
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     from tokenizers import Tokenizer
 
