@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.common import read, stored, without
-from emberline.llm.jobs import PIECE_BPE, vocabulary
+from emberline.llm.jobs import encode_and_decode
 from emberline.llm.leaks import benchmark_leaks
-from emberline.llm.pieces import sample_pieces
 from emberline.llm.rules import judge_quality
 from emberline.llm.secrets import redact
 from emberline.llm.simhash import near_duplicates
@@ -43,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample two segmentations of each document."""
-    return sample_pieces(docs, vocabulary(PIECE_BPE), k=2)
+    """Sample two segmentations of each document, and decode them."""
+    return encode_and_decode(docs)
 
 
 STAGES = [

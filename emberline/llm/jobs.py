@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .common import read, run_path
 from .leaks import benchmark_leaks
 from .pages import extract_text
-from .pieces import sample_pieces
+from .pieces import decode_pieces, sample_pieces
 from .ranking import score_quality
 from .repeats import remove_repeats
 from .rules import judge_quality
@@ -80,9 +80,15 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_toxicity(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
 
 
+def encode_and_decode(docs: DataFrame) -> DataFrame:
+    """Sample two segmentations of each document; ``texts`` has what each of them decodes to."""
+    file = vocabulary(PIECE_BPE)
+    return decode_pieces(sample_pieces(docs, file, k=2), file, "samples.ids").withColumnRenamed("text", "texts")
+
+
 def sampled_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two different sampled segmentations of every document."""
-    return sample_pieces(read(spark, base_dir, "documents"), vocabulary(PIECE_BPE), k=2)
+    """Two different sampled segmentations of every document, and the texts decoded from them."""
+    return encode_and_decode(read(spark, base_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

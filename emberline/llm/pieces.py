@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from .common import MAX_ID, documents_of, slices
 
@@ -327,16 +328,21 @@ def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, evenness: float
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
-    """Adds ``text``, decoded from the column ``ids``; null ids give a null text."""
+    """Adds ``text``, decoded from the column ``ids``; null ids give a null text.
+
+    A column with several lists of ids, such as ``samples.ids``, gives an array of their texts.
+    """
+    several = isinstance(encoded.select(ids).schema[0].dataType.elementType, ArrayType)
     with open(model_file, "rb") as f:
         model = encoded.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("array<string>" if several else "string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         for lists in batches:
-            yield lists.map(lambda x: processor.decode(x.tolist()), na_action="ignore")
+            decode = lambda x: processor.decode(x.tolist())
+            yield lists.map((lambda own: [decode(x) for x in own]) if several else decode, na_action="ignore")
 
     return encoded.withColumn("text", text(F.col(ids)))

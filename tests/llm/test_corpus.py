@@ -210,6 +210,20 @@ def test_pieces_round_trip_and_distribution(spark, odd_docs):
         assert abs(len(own) / 4000 - exp(own[0])) < 0.04
 
 
+def test_samples_are_decoded_beside_their_ids(spark, tmp_path):
+    import corpus_pipeline
+    from emberline.llm.jobs import sampled_pieces
+
+    vocabulary("piece_bpe_32k.model")
+    docs = docs_of(spark, ODD[:-2])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {i: t or "" for i, t in ODD}
+    for found in (sampled_pieces(spark, str(tmp_path)), corpus_pipeline.encode(spark, docs, str(tmp_path))):
+        rows = found.collect()
+        assert len(rows) == len(ODD) - 2
+        assert all(r.texts == [texts[r.doc_id]] * len(r.samples) for r in rows)
+
+
 def test_pages(spark):
     html = """<html><head><title>T</title></head><body><nav><a href=a>Menu</a></nav><div class="side-bar sidebar">x</div>
         <article><h1>Head &amp; tail</h1><p>First  <b>bold</b>\n text.<p>Second.<script>var a = "</p>";</script></article>
