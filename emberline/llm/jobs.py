@@ -5,12 +5,14 @@ Each job takes a session and the folder with ``documents.parquet`` and the table
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read, run_path
+from .common import read, run_path, stored
+from .filter_audit import audit_filters
 from .leaks import benchmark_leaks
 from .pages import extract_text
 from .pieces import decode_pieces, sample_pieces
@@ -21,6 +23,7 @@ from .secrets import scan_secrets
 from .simhash import near_duplicates
 from .token_files import read_tokens, write_tokens
 from .toxicity import score_toxicity
+from .vector_codes import compress_vectors
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
@@ -100,3 +103,18 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document, and the smallest id of its near duplicates."""
     return near_duplicates(read(spark, base_dir, "documents"), shingle_words=3, max_bits=2).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    return audit_filters(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"), part="lang")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every embedding, its error, that of all with its label, and a checksum of the codebooks."""
+    codes, books = compress_vectors(read(spark, base_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    numbers = [] if books is None else [str(x) for part in books.parts(books.entries) for x in part.ravel().tolist()]
+    by_label = stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label_errors")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(",".join(numbers).encode()).hexdigest()).alias("codebooks_sha256"))
