@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .common import read, run_path, stored
 from .filter_audit import audit_filters
+from .language_model import score_texts
 from .leaks import benchmark_leaks
 from .pages import extract_text
 from .pieces import decode_pieces, sample_pieces
@@ -118,3 +119,10 @@ def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(hashlib.sha256(",".join(numbers).encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is under a language model of four fifths of the corpus."""
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return score_texts(read(spark, base_dir, "documents"), learn=fifth != 1).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
