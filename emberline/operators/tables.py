@@ -6,7 +6,8 @@
 * **Upsert tables** keep every applied change batch as its own folder and
   resolve "last write wins" when read (greatest order tuple per key). Applying
   the same changes again, in any batching or order, reads the same table, and
-  nothing already written is rewritten. ``compact`` folds the batches into one.
+  nothing already written is rewritten. ``compact`` folds the batches into one
+  and switches to it in one step.
 * **Batch ledgers** record committed batch ids; a retried delivery of a
   committed batch is skipped.
 * **Retention** removes whole expired day partitions and rewrites only the
@@ -15,7 +16,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,16 +61,33 @@ class CursorStore:
 
 @dataclass
 class UpsertTable:
-    """A keyed table resolved on read: the change with the greatest ``order`` per key wins."""
+    """A keyed table resolved on read: the change with the greatest ``order`` per key wins.
+
+    Changes lie in folders ``batch=<id>``. A file ``merged/<number>`` names a folder that holds
+    the current rows of other batches, and those batches, which are not read any more. The file
+    with the greatest number counts. It appears as a whole, so a compaction stopped at any point
+    has either happened or not. One process at a time may write or compact a table.
+    """
 
     spark: SparkSession
     path: str
     keys: list[str]
     order: list[str]
+    _made: set[str] = field(default_factory=set, repr=False)
+
+    def _merged(self) -> tuple[int, str | None, set[str]]:
+        """The last compaction: its number, its folder, and the batches that are part of it."""
+        numbers = [int(n) for n in storage.list_children(self.spark, f"{self.path}/merged") if n.isdigit()]
+        if not numbers:
+            return 0, None, set()
+        lines = [r.value for r in self.spark.read.text(f"{self.path}/merged/{max(numbers):08d}").collect()]
+        return max(numbers), lines[0], set(lines[1:])
 
     def batches(self) -> list[str]:
-        return sorted(n for n in storage.list_children(self.spark, self.path)
-                      if n.startswith("batch="))
+        """The folders that make up the table."""
+        _, merged, inside = self._merged()
+        return sorted(n for n in storage.list_children(self.spark, self.path) if n.startswith("batch=")
+                      and n not in inside and (n == merged or not n.startswith("batch=merged-")))
 
     def create_if_missing(self, schema) -> None:
         if not storage.exists(self.spark, self.path):
@@ -76,22 +95,64 @@ class UpsertTable:
                 f"{self.path}/batch=base")
 
     def upsert(self, changes: DataFrame, batch_id: str) -> None:
-        """Apply one batch of changes; re-applying the same ``batch_id`` replaces it."""
-        latest = self._latest(changes)
-        latest.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def _latest(self, df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c not in self.keys]
+        """Apply one batch of changes; re-applying the same ``batch_id`` replaces it.
+
+        Once compacted, a batch is not replaced any more: the changes then count as new ones.
+        """
+        number, _, inside = self._merged()
+        name = f"batch={batch_id}"
+        if name in inside:
+            name = f"{name}.{number}"
+        self._write(self._latest(changes), name)
+
+    def upsert_batches(self, changes: DataFrame, batch_id: Column) -> None:
+        """Apply changes as one batch for each value of ``batch_id``, all written by one job."""
+        if self.batches():
+            raise ValueError(f"{self.path} has batches already")
+        self._latest(changes.withColumn("batch", batch_id), "batch").write.partitionBy("batch").mode("append").parquet(self.path)
+        self._made.update(self.batches())
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        path = f"{self.path}/{name}"
+        if not storage.exists(self.spark, path):
+            self._made.add(name)
+        rows.write.mode("overwrite").parquet(path)
+
+    def _latest(self, df: DataFrame, *more_keys: str) -> DataFrame:
+        keys = [*self.keys, *more_keys]
+        cols = [c for c in df.columns if c not in keys]
         packed = F.max(F.struct(*[F.col(c) for c in self.order],
                                 *[F.col(c) for c in cols if c not in self.order])).alias("_w")
-        out = df.groupBy(*self.keys).agg(packed)
-        return out.select(*self.keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
+        out = df.groupBy(*keys).agg(packed)
+        return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
     def read(self) -> DataFrame:
         """Current rows: one per key, last write wins."""
-        merged = self.spark.read.option("basePath", self.path).parquet(
-            *[f"{self.path}/{b}" for b in self.batches()]).drop("batch")
-        return self._latest(merged)
+        return self._latest(self._rows(self.batches()))
+
+    def _rows(self, batches: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(
+            *[f"{self.path}/{b}" for b in batches]).drop("batch")
+
+    def compact(self, over: int = 1) -> bool:
+        """Merge all batches into one if there are more than ``over``; returns whether it did.
+
+        Reads give the same rows before, during and after it. Merged batches are removed if this
+        object wrote them; others stay as unread folders. Rows read earlier but not yet used
+        must be used before, as their files may go.
+        """
+        old = self.batches()
+        if len(old) <= over:
+            return False
+        number, _, inside = self._merged()
+        merged = f"batch=merged-{uuid.uuid4().hex}"
+        self._write(self._latest(self._rows(old)), merged)
+        left = inside.intersection(storage.list_children(self.spark, self.path))
+        storage.write_lines(self.spark, f"{self.path}/merged/{number + 1:08d}", [merged, *sorted(left.union(old))])
+        for name in sorted(self._made.intersection(left.union(old))):
+            storage.remove_own(self.spark, f"{self.path}/{name}", self.path)
+            self._made.discard(name)
+        return True
 
 
 class BatchLedger:

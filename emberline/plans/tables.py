@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline import storage
-from emberline.functions.timecols import epoch_us, micros, utc_micros
+from emberline.functions.timecols import epoch_us, micros, utc_day, utc_micros
 from emberline.operators.readings import distinct_readings
 from emberline.operators.tables import (CursorStore, DayPartitionedTable, UpsertTable,
                                         timestamp_cursor_filter, timestamp_id_cursor_filter)
@@ -187,6 +187,16 @@ def reading_changes_upsert(spark: SparkSession, base_dir: str, out_dir: str | No
                               f"{out_dir}/readings")
 
 
+def reading_changes_compact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest change of every reading, from an upsert table that gets one batch a day and is
+    then compacted into a single one. Nulls are values like others and hide older changes."""
+    out_dir = out_dir or storage.new_run_dir(spark, "reading_changes_compact")
+    table = UpsertTable(spark, f"{out_dir}/reading_changes", ["reading_id"], ["update_ts", "update_id"])
+    table.upsert_batches(read_table(spark, base_dir, "reading_updates"), utc_day("update_ts"))
+    table.compact()
+    return table.read().select("reading_id", "update_id", "reading_value", "reading_description", "update_ts")
+
+
 def apply_retention(spark: SparkSession, base_dir: str, now: str = "2025-03-31 00:00:00",
                     keep: str = "1d") -> DataFrame:
     """Store the readings by day, delete everything older than ``keep`` before ``now``, read back."""

@@ -86,6 +86,17 @@ def rename_own(spark: SparkSession, src: str, dst: str, owner_root: str) -> None
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small new text file that readers see whole or not at all."""
+    fs, target = _fs(spark, path)
+    _, staged = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(staged)
+    out.write(bytearray("".join(f"{x}\n" for x in lines).encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(staged, target):
+        raise RuntimeError(f"{path} exists already or could not be written")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the files.
 
