@@ -6,7 +6,7 @@ Subpackages:
   operators  DataFrame -> DataFrame building blocks (windows, ordered scans,
              watermarks, as-of and interval joins, dashboards, records, tables)
   plans      named jobs that read the raw tables and return one result each
-  streaming  Structured Streaming forms of the stateful jobs
+  streams    forms of the stateful jobs whose inputs keep arriving
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["sources", "functions", "operators", "plans", "streams"]

@@ -15,7 +15,8 @@ from emberline.functions.timecols import (bucket_start, epoch_us, micros,
 from emberline.operators import dashboard as D
 from emberline.operators.readings import distinct_readings, valid_readings
 from emberline.sources import read_table, table_path
-from emberline.streaming.serving import SensorServingTables
+from emberline.streams.points import DashboardPoints
+from emberline.streams.serving import SensorServingTables
 
 NOW = "2025-03-31 00:00:00"
 
@@ -144,6 +145,15 @@ def latest_window_max_serving(spark: SparkSession, base_dir: str, out_dir: str |
     return tables.latest_window_max.read().select("sensor_id", "window_end", "max_temperature")
 
 
+def dashboard_point_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream readings, smoke samples and pressure updates into the dashboard's table of points: one
+    value per measurement, sensor and time."""
+    out_dir = out_dir or storage.new_run_dir(spark, "dashboard_point_feed")
+    feed = DashboardPoints(spark, base_dir, out_dir)
+    feed.start(f"{out_dir}/checkpoint").awaitTermination()
+    return feed.points()
+
+
 def sensor_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and UTC hour of day, mean temperature and count."""
     df = _valid(spark, base_dir)

@@ -79,6 +79,9 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
     return reader.load()
 
 
-def read_text_lines_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New-line separated text arriving as files, one row per line (column ``value``)."""
-    return spark.readStream.text(path)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path)

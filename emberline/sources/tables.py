@@ -101,7 +101,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of parquet files shaped like a raw table: those of a folder, or a single one."""
+    """Stream of parquet files shaped like a raw table: those of a folder, or a single one."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

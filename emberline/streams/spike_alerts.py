@@ -10,7 +10,7 @@ event-time mode:
 * the last released reading is value state; a reading compares with it only if
   it is less than ``ttl`` of event time older, and an event-time timer clears
   it ``ttl`` after the last reading, so idle sensors hold no state;
-* alerts are appended to the output table by the streaming sink.
+* alerts are appended to the output table by the file sink.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ reopen it.
 
 Writes are keyed by micro-batch id: a replayed batch after a failure or
 restart overwrites its own result and state folders, so nothing is counted
-twice, and the checkpoint of the streaming query resumes after the last
+twice, and the checkpoint of the query resumes after the last
 committed batch.
 """
 

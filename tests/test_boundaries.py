@@ -13,7 +13,7 @@ from emberline.functions.readings import shortest_double_text
 from emberline.operators.records import frame_parts
 from emberline.plans import dashboards, joins, tables
 from emberline.sources.tables import SCHEMAS
-from emberline.streaming.window_average import CelsiusWindowStream
+from emberline.streams.window_average import CelsiusWindowStream
 
 START = datetime(2025, 3, 3)
 

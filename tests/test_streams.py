@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberline.plans.lateness import celsius_window_avg_stream
 from emberline.sources import read_table
-from emberline.streaming.window_average import CelsiusWindowStream
+from emberline.streams.window_average import CelsiusWindowStream
 from tests.compare import assert_same_frames, frame_of_spark
 from tests.conftest import data_dir
 
@@ -69,7 +69,7 @@ def test_celsius_stream_equals_batch(spark, tmp_path, files_per_batch):
 
 def test_ingest_stream_is_idempotent(spark, tmp_path):
     from emberline.plans.tables import readings_ingest_validate
-    from emberline.streaming.ingest import ReadingIngestStream
+    from emberline.streams.ingest import ReadingIngestStream
     base = data_dir("odd")
     chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 4)
     src = _files_dir(chunks, (0, 2))
@@ -88,7 +88,7 @@ def test_ingest_stream_is_idempotent(spark, tmp_path):
 
 def test_spike_stream_equals_batch(spark, tmp_path):
     from emberline.plans.ordered import spike_alerts_ttl_stream
-    from emberline.streaming.spike_alerts import alerts_flush_row, start_spike_alert_stream
+    from emberline.streams.spike_alerts import alerts_flush_row, start_spike_alert_stream
     base = data_dir("sf0.01")
     chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 3)
     log = read_table(spark, base, "sensor_readings")
@@ -106,7 +106,7 @@ def test_spike_stream_equals_batch(spark, tmp_path):
 
 def test_serving_tables_equal_batch(spark, tmp_path):
     from emberline.plans.dashboards import latest_reading, latest_window_max_serving
-    from emberline.streaming.serving import SensorServingTables
+    from emberline.streams.serving import SensorServingTables
     base = data_dir("odd")
     chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 4)
     job = SensorServingTables(spark, _files_dir(chunks), str(tmp_path / "serving"))
@@ -128,9 +128,9 @@ def _flush_copy(spark, df, path, **values):
 
 def test_threshold_and_fire_streams_equal_batch(spark, tmp_path):
     from emberline.plans.joins import fire_risk_alert_stream, threshold_alert_stream
-    from emberline.streaming.alerts import (start_fire_risk_alert_stream,
+    from emberline.streams.alerts import (start_fire_risk_alert_stream,
                                             start_threshold_alert_stream)
-    from emberline.streaming.spike_alerts import alerts_flush_row
+    from emberline.streams.spike_alerts import alerts_flush_row
     base = data_dir("sf0.01")
     chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 3)
     log = read_table(spark, base, "sensor_readings")
@@ -163,9 +163,9 @@ def test_threshold_and_fire_streams_equal_batch(spark, tmp_path):
 
 def test_gating_and_rising_streams_equal_batch(spark, tmp_path):
     from emberline.plans.joins import gated_forwarding_stream, rising_temperature_alerts
-    from emberline.streaming.alerts import (start_gated_forwarding_stream,
+    from emberline.streams.alerts import (start_gated_forwarding_stream,
                                             start_rising_temperature_stream)
-    from emberline.streaming.spike_alerts import alerts_flush_row
+    from emberline.streams.spike_alerts import alerts_flush_row
     base = data_dir("odd")
     chunks = _arrival_chunks(spark, base, str(tmp_path / "chunks"), 3)
     log = read_table(spark, base, "sensor_readings")
