@@ -126,9 +126,10 @@ class UpsertTable:
         out = df.groupBy(*keys).agg(packed)
         return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
-    def read(self) -> DataFrame:
-        """Current rows: one per key, last write wins."""
-        return self._latest(self._rows(self.batches()))
+    def read(self, changes: Column | None = None) -> DataFrame:
+        """Current rows: one per key, last write wins; of those ``changes`` alone, if given."""
+        rows = self._rows(self.batches())
+        return self._latest(rows if changes is None else rows.where(changes))
 
     def _rows(self, batches: list[str]) -> DataFrame:
         return self.spark.read.option("basePath", self.path).parquet(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.functions.readings import smoke_level
 from emberline.functions.timecols import epoch_us, micros, utc_micros
 from emberline.operators.asof import asof_latest
@@ -13,11 +17,13 @@ from emberline.operators.intervals import merge_intervals, rows_in_islands
 from emberline.operators.readings import distinct_readings, valid_readings
 from emberline.operators.timers import rising_timer_firings
 from emberline.plans.dashboards import NOW
-from emberline.plans.ordered import spike_candidates
+from emberline.plans.ordered import VALID_READINGS, spike_candidates
 from emberline.sources import read_table
+from emberline.streams.corrected import Input, Rule, run_to_end
 
 FIRE_MESSAGE = "Risk of fire!"
 DEFAULT_THRESHOLD = 4.0
+HOT = 100.0
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,7 +37,7 @@ def smoke_levels(samples: DataFrame) -> DataFrame:
 
 
 def fire_risk_alerts(valid: DataFrame, samples: DataFrame, level: str = "Low",
-                     above: float = 100.0, segment: str = "10m") -> DataFrame:
+                     above: float = HOT, segment: str = "10m") -> DataFrame:
     """Hot readings while the fleet-wide latest smoke level (default Low) equals ``level``.
 
     The smoke stream is not keyed: its latest sample as of each reading's event
@@ -47,10 +53,16 @@ def fire_risk_alerts(valid: DataFrame, samples: DataFrame, level: str = "Low",
                     F.lit(FIRE_MESSAGE).alias("message")))
 
 
-def fire_risk_alert_stream(spark: SparkSession, base_dir: str, level: str = "Low") -> DataFrame:
-    """Batch result of the fire-risk alert job: hot readings while smoke is ``level``."""
-    return fire_risk_alerts(valid_readings(_readings(spark, base_dir)),
-                            read_table(spark, base_dir, "smoke_samples"), level)
+def fire_risk_alert_stream(spark: SparkSession, base_dir: str, level: str = "Low",
+                           out_dir: str | None = None) -> DataFrame:
+    """Stream readings and smoke samples into a table of fire-risk alerts: hot readings while smoke is
+    ``level``. A sample that arrives late corrects the alerts after it."""
+    smoke = Input("smoke_samples", "ts", "smoke_value IS NOT NULL", (), ("ts", "sample_id"))
+    hot = replace(VALID_READINGS, keep=f"{VALID_READINGS.keep} AND temperature > {HOT}")
+    rule = Rule((hot, smoke), lambda readings, samples: fire_risk_alerts(valid_readings(readings), samples, level),
+                ("reading_id",), "event_ts")
+    return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "fire_risk_alert_stream")).select(
+        "sensor_id", "reading_id", "event_ts", "temperature", "smoke_level", "message")
 
 
 def fire_alert_counts(spark: SparkSession, base_dir: str, now: str = NOW) -> DataFrame:
@@ -92,11 +104,14 @@ def threshold_alerts(valid: DataFrame, rules: DataFrame, default: float = DEFAUL
                     prev.alias("previous"), "threshold"))
 
 
-def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch result of the per-sensor dynamic threshold alert job."""
-    return threshold_alerts(valid_readings(_readings(spark, base_dir)),
-                            read_table(spark, base_dir, "threshold_rules"),
-                            raw=_readings(spark, base_dir))
+def threshold_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream readings and rules into a table of alerts: rises over the previous reading by more than
+    the ratio in force. Late readings and rules correct the alerts after them."""
+    rules = Input("threshold_rules", "effective_ts", "sensor_id IS NOT NULL", ("sensor_id",), ("effective_ts", "rule_id"))
+    rule = Rule((VALID_READINGS, rules), lambda readings, rules: threshold_alerts(valid_readings(readings), rules, raw=readings),
+                ("reading_id",), "event_ts")
+    return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "threshold_alert_stream")).select(
+        "sensor_id", "reading_id", "event_ts", "temperature", "previous", "threshold")
 
 
 def _with_sensor_registry(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -148,16 +163,32 @@ def gated_readings(readings: DataFrame, switches: DataFrame) -> DataFrame:
     return rows_in_islands(rows, islands, "sensor_id", "event_ts", "_s", "_e")
 
 
-def gated_forwarding_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch result of the gated forwarding job: readings inside an open switch window."""
-    out = gated_readings(_readings(spark, base_dir), read_table(spark, base_dir, "filter_switches"))
-    return out.select("reading_id", "sensor_id", "event_ts", "temperature")
+def gated_forwarding_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream readings and switches into a table of the readings whose sensor has a switch open."""
+    readings = Input("sensor_readings", "event_ts", "sensor_id IS NOT NULL", ("sensor_id",), ("event_ts", "reading_id"))
+    switches = Input("filter_switches", "ts", "duration_ms > 0", ("sensor_id",), ("unix_micros(ts) + duration_ms * 1000",))
+    rule = Rule((readings, switches), lambda readings, switches: gated_readings(readings, switches).select(
+        "reading_id", "sensor_id", "event_ts", "temperature"), ("reading_id",), "event_ts")
+    return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "gated_forwarding_stream")).select(
+        "reading_id", "sensor_id", "event_ts", "temperature")
 
 
-def rising_temperature_alerts(spark: SparkSession, base_dir: str,
-                              duration: str = "1s") -> DataFrame:
+def rising_alerts(valid: DataFrame, duration: str = "1s") -> DataFrame:
     """Per sensor, alerts when temperature kept rising for ``duration`` after a rise armed a timer."""
-    fired = rising_timer_firings(valid_readings(_readings(spark, base_dir)), duration=duration)
+    fired = rising_timer_firings(valid, duration=duration)
     message = F.concat(F.lit("Temperature of sensor "), F.col("sensor_id"),
                        F.lit(" monotonically increased for 1 second"))
     return fired.select("sensor_id", "armed_ts", "fire_ts", message.alias("message"))
+
+
+def rising_temperature_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream readings into a table of alerts: temperature kept rising for one second after a rise armed a timer.
+
+    Timers still pending when the input ends fire; readings that arrive later take such alerts back if they
+    cancel the timer. A timer depends on the rises before it without a pause of a second; the day before
+    the earliest new reading is looked at for them.
+    """
+    rule = Rule((VALID_READINGS,), lambda readings: rising_alerts(valid_readings(readings)),
+                ("sensor_id", "armed_ts"), "armed_ts", reach=dt.timedelta(seconds=1), days_before=1)
+    return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "rising_temperature_alerts")).select(
+        "sensor_id", "armed_ts", "fire_ts", "message")

@@ -11,7 +11,8 @@ from emberline.functions.timecols import bucket_end, bucket_start, epoch_us, mic
 from emberline.operators import lateness as L
 from emberline.operators.readings import distinct_readings, valid_readings
 from emberline.operators.tables import UpsertTable
-from emberline.sources import read_table
+from emberline.sources import read_table, table_path
+from emberline.streams.window_average import CelsiusWindowStream
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,11 +81,15 @@ def _celsius_fates(spark: SparkSession, base_dir: str, size: str, delay: str) ->
 
 
 def celsius_window_avg_stream(spark: SparkSession, base_dir: str, size: str = "5s",
-                              delay: str = "5s") -> DataFrame:
-    """Per sensor and 5-second window, mean Celsius of the readings the stream keeps."""
-    fated = _celsius_fates(spark, base_dir, size, delay)
-    return (fated.filter(F.col("fate") == "on_time").groupBy("sensor_id", "window_end")
-            .agg(F.avg("celsius").alias("avg_celsius")))
+                              delay: str = "5s", out_dir: str | None = None) -> DataFrame:
+    """Stream the readings into a table of window means: per sensor and 5-second window, the mean
+    Celsius of the readings that arrived before their window closed. Windows still open when the
+    input ends are written too."""
+    job = CelsiusWindowStream(spark, table_path(base_dir, "sensor_readings"),
+                              out_dir or storage.new_run_dir(spark, "celsius_window_avg_stream"), size, delay)
+    job.start(f"{job.out_dir}/checkpoint").awaitTermination()
+    job.flush()
+    return job.results().select("sensor_id", "window_end", "avg_celsius")
 
 
 def window_avg_corrections(spark: SparkSession, base_dir: str, size: str = "5s",

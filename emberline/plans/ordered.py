@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.functions.timecols import epoch_us, micros
 from emberline.operators import ordered as O
 from emberline.operators.readings import distinct_readings, valid_readings
 from emberline.sources import read_table
+from emberline.streams.corrected import Input, Rule, run_to_end
 
 EVENT_ORDER = ["event_ts", "reading_id"]
 ARRIVAL_ORDER = ["arrival_ts", "reading_id"]
+# Readings as a stream; of the earlier ones, each sensor's last still matters.
+VALID_READINGS = Input("sensor_readings", "event_ts", "sensor_id IS NOT NULL AND temperature <> -999.0",
+                       ("sensor_id",), ("event_ts", "reading_id"))
 # Segment widths: one hour of a sensor's history per in-segment window group; source
 # instances are few and each holds a large share of all rows, so they get finer segments.
 SENSOR_SEGMENT = "1h"
@@ -84,9 +89,13 @@ def spike_alerts_ttl(valid: DataFrame, ratio: float = 1.1, ttl: str = "1h",
                     F.col("prev.temperature").alias("previous")))
 
 
-def spike_alerts_ttl_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch result of the expiring-state spike alert job (ratio 1.1, one hour of event time)."""
-    return spike_alerts_ttl(_valid(spark, base_dir), raw=_raw(spark, base_dir))
+def spike_alerts_ttl_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream readings into a table of spike alerts (ratio 1.1), where a sensor's last reading is
+    forgotten after an hour of event time. Late readings correct the alerts after them."""
+    rule = Rule((VALID_READINGS,), lambda readings: spike_alerts_ttl(valid_readings(readings), raw=readings),
+                ("reading_id",), "event_ts")
+    return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "spike_alerts_ttl_stream")).select(
+        "sensor_id", "reading_id", "event_ts", "temperature", "previous")
 
 
 def high_temp_count_by_shard(spark: SparkSession, base_dir: str, above: float = 30.0) -> DataFrame:
