@@ -11,10 +11,11 @@ running sum.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ CACHED_WORDS = 800_000
 ENCODED_BYTES = 1 << 20
 #: Bytes taken by each of the four ranks that a control byte describes.
 LENGTHS = np.array([[(c >> (2 * i) & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
+#: New words are encoded so many at a time. A word is led by a blank or line end, which byte-level
+#: vocabularies write as Ġ and Ċ.
+JOINED_WORDS, WORD = 1000, re.compile(r"[ \n]\S+")
 PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -45,27 +49,51 @@ class Encoder:
     def __init__(self, model: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(model)
         spec = json.loads(model)
         plain = not spec.get("normalizer") and (spec.get("pre_tokenizer") or {}).items() >= PLAIN_SPLIT.items()
         special = [re.escape(t["content"]) for t in spec.get("added_tokens", [])]
         self.whole = re.compile("|".join([r"\s\s", *special]) if plain else "")
         self.words: dict[str, bytes] = {}
+        self.found_again: set[str] = set()
+        size = self.tokenizer.get_vocab_size()
+        self.begins_word = np.array([bool({"Ġ", "Ċ"}.intersection(self.tokenizer.id_to_token(i) or "")) for i in range(size)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that each begin with their only white space, encoded as one text."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        at = [*(4 * np.flatnonzero(self.begins_word[ids])).tolist(), 4 * ids.size]
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip(at, at[1:])] if len(at) == len(words) + 1 else self.encode(words)
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        led = [w if w[:1] == "\n" else " " + w for w in words]
+        simple = [WORD.fullmatch(w) is not None for w in led]
+        joined, keys = list(compress(led, simple)), list(compress(words, simple))
+        for i in range(0, len(keys), JOINED_WORDS):
+            self.words.update(zip(keys[i: i + JOINED_WORDS], self.encode_words(joined[i: i + JOINED_WORDS])))
+        rest = [i for i, x in enumerate(simple) if not x]
+        self.words.update(zip([words[i] for i in rest], self.encode([led[i] for i in rest])))
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         odd = [i for i, t in enumerate(texts) if self.whole.search(t)]
         out = dict(zip(odd, self.encode([texts[i] for i in odd])))
         split = {i: t.replace("\n", " \n").split(" ") for i, t in enumerate(texts) if i not in out}
         first = self.encode([w[0] for w in split.values()])
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = list(set(chain.from_iterable(w[1:] for w in split.values())).difference(self.words))
-        self.words.update(zip(new, self.encode([w if w[:1] == "\n" else " " + w for w in new])))
+        if len(self.words) > CACHED_WORDS:  # words found again since the last time stay, if that makes room
+            kept = self.found_again if 2 * len(self.found_again) < CACHED_WORDS else ()
+            self.words, self.found_again = {w: self.words[w] for w in kept}, set()
+        every = set(chain.from_iterable(w[1:] for w in split.values()))
+        new = every.difference(self.words)
+        self.found_again.update(every - new)
+        self.learn(list(new))
         get = self.words.__getitem__
         for (i, own), start in zip(split.items(), first):
             out[i] = start + b"".join(map(get, own[1:]))
