@@ -16,7 +16,7 @@ from .filter_audit import audit_filters
 from .language_model import score_texts
 from .leaks import benchmark_leaks
 from .pages import extract_text
-from .pieces import decode_pieces, sample_pieces
+from .pieces import sample_pieces
 from .ranking import score_quality
 from .repeats import remove_repeats
 from .rules import judge_quality
@@ -86,8 +86,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Sample two segmentations of each document; ``texts`` has what each of them decodes to."""
-    file = vocabulary(PIECE_BPE)
-    return decode_pieces(sample_pieces(docs, file, k=2), file, "samples.ids").withColumnRenamed("text", "texts")
+    return sample_pieces(docs, vocabulary(PIECE_BPE), k=2, decode=True)
 
 
 def sampled_pieces(spark: SparkSession, base_dir: str) -> DataFrame:

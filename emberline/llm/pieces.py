@@ -42,6 +42,12 @@ class Pieces:
                if not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i) or m.is_byte(i))]
         ids.sort(key=lambda i: (-m.get_score(i), i))
         self.bytes = {int(m.id_to_piece(i)[3:5], 16): i for i in range(self.size) if m.is_byte(i)}
+        spelled = [m.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.size)]
+        for byte, i in self.bytes.items():
+            spelled[i] = bytes([byte])
+        self.spelling = np.frombuffer(b"".join(spelled), np.uint8)  # of all pieces, where each begins, and its length
+        self.length = np.array([len(x) for x in spelled], np.int32)
+        self.begin = np.cumsum(self.length, dtype=np.int32) - self.length
         self.rare = -log(2 + self.size) / evenness
         begins: dict[int, tuple[int, float]] = {}
         for rank, i in enumerate(ids):
@@ -63,6 +69,18 @@ class Pieces:
             self.slots.append(table)
             left = left[table[at] != left]
 
+    def texts(self, samples: list[np.ndarray]) -> list[str]:
+        """What the ids of each sample stand for, without the blank that the model puts before a text."""
+        ids = np.concatenate([np.zeros(0, np.int32), *samples])
+        if self.model.unk_id() in ids:
+            return [self.model.decode(own.tolist()) for own in samples]
+        length = self.length[ids]
+        ends = np.cumsum(length, dtype=np.int64)
+        place = np.repeat(self.begin[ids] - (ends - length), length)
+        raw = self.spelling[place + np.arange(place.size)].tobytes()
+        cuts = np.append(0, ends)[np.cumsum([0] + [len(own) for own in samples])].tolist()
+        return [raw[a + (raw[a:a + 1] == b" " and a < b): b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+
     @staticmethod
     def _slot(hashes: np.ndarray, level: int) -> np.ndarray:
         return ((hashes * np.uint64(0xD6E8FEB86659FD93 + 2 * level * 0x51ED2701)) >> np.uint64(45)).astype(np.int64)
@@ -288,12 +306,14 @@ def run(lattice: Lattice, searches: list[Generator]) -> list[list[dict]]:
     return results
 
 
-def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, evenness: float = 0.5, seed: int = 0) -> DataFrame:
+def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, evenness: float = 0.5, seed: int = 0,
+                  decode: bool = False) -> DataFrame:
     """Encode every document's text as ``k`` different sampled segmentations of a SentencePiece model.
 
     Returns ``doc_id`` and ``samples``, an array by falling ``noisy`` value of: ``ids``,
     ``log_prob``, and ``inclusion``, the probability that the segmentation is among the samples
-    given the noisy value of the next one. Higher ``evenness`` favours rare segmentations.
+    given the noisy value of the next one. Higher ``evenness`` favours rare segmentations. With
+    ``decode`` there is also ``texts``, what each sample's ids decode to.
 
     Samples depend on ``seed`` and ``doc_id`` alone, so a task that runs again repeats them.
     Texts with fewer segmentations have fewer samples; null and empty texts have one without
@@ -304,7 +324,7 @@ def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, evenness: float
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = Pieces(model.value, evenness)
-        for batch in slices(batches, max_bytes=1 << 20):
+        for batch in slices(batches, max_bytes=2 << 20):
             words, ends = [], []
             for text in pieces_of.model.normalize(batch["text"].to_pylist()):
                 head, *rest = text.split(SPACE)
@@ -322,9 +342,12 @@ def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, evenness: float
             numbers = [pa.array([s[c] for s in flat], pa.float64()) for c in ("log_prob", "noisy", "inclusion")]
             structs = pa.StructArray.from_arrays([lists, *numbers], ["ids", "log_prob", "noisy", "inclusion"])
             offsets = pa.array(np.cumsum([0] + [len(s) for s in samples]), pa.int32())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "samples": pa.ListArray.from_arrays(offsets, structs)})
+            columns = {"doc_id": batch["doc_id"], "samples": pa.ListArray.from_arrays(offsets, structs)}
+            if decode:
+                columns["texts"] = pa.ListArray.from_arrays(offsets, pa.array(pieces_of.texts([s["ids"] for s in flat]), pa.string()))
+            yield pa.record_batch(columns)
 
-    return documents_of(docs).mapInArrow(each, f"doc_id long, samples array<{SAMPLE}>")
+    return documents_of(docs).mapInArrow(each, f"doc_id long, samples array<{SAMPLE}>" + ", texts array<string>" * decode)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
