@@ -43,13 +43,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A row's own id or, without one, a number from its text, larger than ids in use.
+ROW_ID = "coalesce(CAST(doc_id AS long), 9223372036854775807 - (xxhash64(coalesce(text, '')) & 4611686018427387903))"
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id in every row, so that decisions can name the rows without one."""
+    return docs.withColumn("doc_id", F.expr(ROW_ID))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``, with all columns as they are.
+    """The rows of ``docs`` whose id in ``identified(docs)`` is not in ``rejected``, with all columns as they are.
 
-    Rows with a null id stay, as no decision names them.
+    Rows that share an id stay or go together.
     """
     return docs.join(rejected.select(F.col("doc_id").alias("_rejected")).distinct(),
-                     docs["doc_id"] == F.col("_rejected"), "left_anti")
+                     F.expr(ROW_ID) == F.col("_rejected"), "left_anti")
 
 
 def held_out(doc_id: Column) -> Column:

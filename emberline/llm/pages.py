@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .common import slices
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,6 +40,12 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
     login signup toolbar pagination pager widget""".split())
 
 
+#: Those of them that also tell of a part of the article that it does not belong there. The others
+#: name its contents as often ("related work"), and count there only for blocks made of links.
+INNER_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored sidebar sidebars comment
+    comments disqus cookie cookies consent newsletter subscribe""".split())
+
+
 class Node:
     """An element, with the characters and tags below it, and those of them that are links.
 
@@ -46,10 +53,12 @@ class Node:
     ``kept`` for those whose text is the page's main text.
     """
 
-    __slots__ = ("aside", "chars", "children", "hint", "kept", "link_chars", "link_tags", "marked", "name", "parent", "tags")
+    __slots__ = ("aside", "chars", "children", "hint", "kept", "link_chars", "link_tags", "marked", "name", "parent", "strong", "tags")
 
-    def __init__(self, name: str, parent: Node | None, aside: bool = False, hint: bool = False, marked: bool = False):
+    def __init__(self, name: str, parent: Node | None, aside: bool = False, hint: bool = False, marked: bool = False,
+                 strong: bool = False):
         self.name, self.parent, self.aside, self.hint, self.marked = name, parent, aside, hint, marked
+        self.strong = strong
         self.kept = False
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -58,7 +67,23 @@ class Node:
 def parse(html: str) -> Node:
     """The page as a tree. Unclosed and stray tags are repaired as browsers do in the common cases."""
     root = node = Node("html", None)
+    opened = Counter(["html"])
     at, text = 0, html
+
+    def close(inner: Node, ends: set[str], stops: set[str] | frozenset = frozenset()) -> Node:
+        """Close the innermost open element of ``ends``, unless one of ``stops`` is within."""
+        if not any(opened[name] for name in ends):
+            return inner
+        top = inner
+        while top and top.name not in ends and top.name not in stops:
+            top = top.parent
+        if not top or top.name not in ends or not top.parent:
+            return inner
+        while inner is not top.parent:
+            opened[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     while match := TAG.search(text, at):
         if match.start() > at:
             node.children.append(text[at: match.start()])
@@ -67,26 +92,19 @@ def parse(html: str) -> Node:
         if not name or name == "html":
             continue
         if match[1]:
-            top = node
-            while top and top.name != name:
-                top = top.parent
-            if top and top.parent:
-                node = top.parent
+            node = close(node, {name})
             continue
         if name in BLOCKS or name in CLOSES:
             ends, stops = CLOSES.get(name, ({"p"}, {"td", "th", "button", "object"}))
             for ends, stops in ((ends, stops), ({"p"}, {"td", "th", "button", "object"})):
-                top = node
-                while top and top.name not in ends and top.name not in stops:
-                    top = top.parent
-                if top and top.name in ends:
-                    node = top.parent
+                node = close(node, ends, stops)
         words = {w for m in NAMES.finditer(match[3]) if name != "p" or m[0][:2].lower() != "id"
                  for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
         hint = name in ("form", "header") or (
             name not in ("body", "article", "main") and name not in HEADINGS and bool(words & ASIDE_WORDS))
         # Readers' comments are often articles of their own.
-        new = Node(name, node, name in ASIDE, hint, name in ("main", "h1") or (name == "article" and "comment" not in words))
+        new = Node(name, node, name in ASIDE, hint, name in ("main", "h1") or (name == "article" and "comment" not in words),
+                   name in ("form", "header") or bool(words & INNER_WORDS))
         node.children.append(new)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(text, at)
@@ -95,6 +113,7 @@ def parse(html: str) -> Node:
             at = end.end() if end else len(text)
         elif name not in VOID and not match[3].endswith("/"):
             node = new
+            opened[name] += 1
     if at < len(text):
         node.children.append(text[at:])
     return root
@@ -147,7 +166,8 @@ def _follow_hints(root: Node) -> list[Node]:
     for node in hinted:
         within = _inside(node) is not None
         most = 2 * (node.chars - node.link_chars) > root.chars - root.link_chars
-        node.aside = not (node.marked and (within or node.name != "header") or most and (within or not named))
+        node.aside = not (node.marked and (within or node.name != "header") or most and (within or not named)
+                          or within and not node.strong and 2 * node.link_chars <= node.chars)
     if any(n.aside for n in hinted):
         nodes = _elements(root)
         _count(nodes)
@@ -194,6 +214,29 @@ def _whole(root: Node, best: Node) -> Node:
         node = inner
 
 
+def _one_article(whole: Node) -> Node:
+    """Of several articles in ``whole`` the one with most text, if it has more than lies outside of all."""
+    if whole.name == "article":
+        return whole
+    found, left = [], [whole]
+    while left:
+        node = left.pop()
+        if node.name == "article":
+            found.append(node)
+        else:
+            left.extend(c for c in node.children if isinstance(c, Node) and not c.aside)
+    if len(found) < 2:
+        return whole
+    most = max(reversed(found), key=_plain)
+    return most if _plain(most) > _plain(whole) - sum(map(_plain, found)) else whole
+
+
+def _within(node: Node | None, whole: Node) -> bool:
+    while node and node is not whole:
+        node = node.parent
+    return node is whole
+
+
 def keep_main(root: Node) -> None:
     """Set ``kept`` for the elements with the main text, found by composite text density.
 
@@ -220,7 +263,9 @@ def keep_main(root: Node) -> None:
         own = sum(dense[id(c)] for c in node.children if isinstance(c, Node) and not c.aside)
         if own > most and (node is body or node.name not in ("html", "body")):
             best, most = node, own
-    whole = _whole(root, best)
+    whole = _one_article(_whole(root, best))
+    if not _within(best, whole):
+        best = whole
     least, node = dense[id(whole)], best
     while node and node is not whole:
         least, node = min(least, dense[id(node)]), node.parent
@@ -228,6 +273,13 @@ def keep_main(root: Node) -> None:
     while node:
         around.add(id(node))
         node = node.parent
+    if whole.name in ("article", "main"):  # other articles are other texts, such as teasers and replies
+        below = {id(whole)}
+        for node in nodes:
+            if id(node.parent) in below:
+                below.add(id(node))
+            elif node.name == "article" and id(node) not in below and id(node) not in around:
+                node.aside = True
     inside: set[int] = set()
     for node in nodes:
         if node is whole or node.name in ("article", "main") or id(node.parent) in inside:

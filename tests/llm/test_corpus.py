@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from math import exp
 
 import numpy as np
@@ -317,3 +318,67 @@ def test_checksums_are_of_the_kept_bytes(spark, tmp_path):
     got = {r.doc_id: r for r in long_repeats(spark, str(tmp_path)).collect()}
     assert got[1].kept_sha256 == hashlib.sha256(prose(1).encode()).hexdigest() and got[2].n_spans == 1
     assert got[3].kept_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_only_the_selected_article_is_kept_and_whole():
+    """The page is made up, with broken attributes and words in classes that name parts of the article."""
+    inner = """<h1>Head</h1><p data-x=it's>One two three four.</p><p class="a"">Five six.</p>
+        <div class="related-work"><p>Work done before.</p></div><p>About <span class="share">5 %</span> of it.</p>"""
+    text = "Head\n\nOne two three four.\n\nFive six.\n\nWork done before.\n\nAbout 5 % of it."
+    others = "<article class=reply><p>A reply.</p></article><article><h2>Another story</h2><p>Its teaser.</p></article>"
+    for page in ("<body><article>{}<div class=ad>Buy this</div></article>{}</body>", "<body><main><article>{}</article>{}</main></body>"):
+        assert pages.main_text(page.format(inner, others)) == text
+        assert pages.main_text(page.format(inner, "")) == text
+
+
+def test_deeply_nested_and_very_long_pages():
+    for tag in ("div", "span", "p", "li", "b"):
+        page = f"<body><article><p>First.</p>{f'<{tag}>' * 20_000}deep{f'</{tag}>' * 20_000}</article></body>"
+        start = time.process_time()
+        assert "deep" in pages.main_text(page) and time.process_time() - start < 5
+    long = "<p>" + "word " * 400_000 + "</p>"
+    assert len(pages.main_text(f"<article>{long}</article>")) == 5 * 400_000 - 1
+
+
+def test_pages_with_extra_columns_and_repeated_rows(spark):
+    rows = [(1, "u", "<p>a text</p>", "x", 1)] * 3 + [(None, None, "<p>a text</p>", None, None)]
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string, kept int"))
+    assert [r.text for r in got.collect()] == ["a text"] * 4
+
+
+@pytest.mark.parametrize("n", [3, 5, 8, 9, 12, 13, 16, 30])
+def test_leaks_of_every_length_match_brute_force(spark, n):
+    draw = random.Random(n)
+    word = lambda: draw.choice(WORDS)
+    items = [(i, [word() for _ in range(n)]) for i in range(6)] + [(6, list("秘魯的首都是哪一座城市請回答問題並說明原因謝謝你們大家好朋友")[:n])]
+    texts = []
+    for i in range(150):
+        own = list(draw.choice(items)[1])
+        for _ in range(draw.choice([0, 0, 1, 2, 3])):
+            own[draw.randrange(n)] = word()
+        cut = own[draw.choice([0, 0, 1]):]
+        texts.append((i, [word() for _ in range(draw.randrange(9))] + cut + [word() for _ in range(draw.randrange(9))]))
+    span, free = min(n, 13), 2 if n >= 13 else 0
+    expected = {(i, j) for i, t in texts for j, item in items for a in range(n - span + 1) for b in range(len(t) - span + 1)
+                if sum(x != y for x, y in zip(item[a: a + span], t[b: b + span])) <= free}
+    plain = lambda words: re.sub(r"(?<=[^\x00-\x7f]) (?=[^\x00-\x7f])", "", " ".join(words))
+    found = leaks.benchmark_leaks(docs_of(spark, [(i, plain(t).upper()) for i, t in texts]),
+                                  spark.createDataFrame([(j, plain(t) + "?") for j, t in items], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and expected
+
+
+def test_pipeline_stages_judge_rows_without_an_id(spark, tmp_path):
+    import corpus_pipeline
+
+    good, leak = prose(1, 120), "What is the capital city of Peru?"
+    texts = [(1, good), (None, good), (None, "$$$ ||| !!! " * 40), (None, ""), (None, None), (2, prose(2, 120) + " " + leak), (3, prose(3, 120))]
+    docs = docs_of(spark, texts)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = []
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == docs_of(spark, []).columns
+        kept.append(sorted((r.doc_id or 0, r.text) for r in docs.collect()))
+    everything = sorted((i or 0, t) for i, t in texts if t and "$" not in t)
+    assert kept[0] == everything and kept[1] == everything[1:]
+    assert kept[2] == kept[3] == [(1, good), (3, prose(3, 120))]
