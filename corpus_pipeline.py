@@ -1,7 +1,8 @@
 """From raw documents to training samples, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder with the
-other tables. All but the last return documents with their columns unchanged.
+other tables. All but the last return documents with their columns unchanged. Null texts count as
+empty and fail the quality rules. Rows without an id are judged by their text.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.common import read, stored, without
+from emberline.llm.common import identified, read, stored, without
 from emberline.llm.jobs import encode_and_decode
 from emberline.llm.leaks import benchmark_leaks
 from emberline.llm.rules import judge_quality
@@ -19,17 +20,17 @@ from emberline.llm.simhash import near_duplicates
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return without(docs, judge_quality(docs).where(~F.col("kept")))
+    return without(docs, judge_quality(identified(docs)).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    return without(docs, near_duplicates(identified(docs)).where("doc_id <> component_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark."""
-    return without(docs, benchmark_leaks(docs, read(spark, sf_dir, "benchmark")))
+    return without(docs, benchmark_leaks(identified(docs), read(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
