@@ -10,38 +10,47 @@ segments per key:
 * for rows whose latest right row lies in an earlier segment, a carry-in is
   taken from the per-segment last right rows (one row per key and segment).
 
-No pairs are formed, and a hot key is spread over its segments.
+No pairs are formed, and a hot key is spread over its segments. Segments with more rows than a
+budget are cut into one-second pieces, the same for both sides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.timecols import bucket_index, epoch_us
-from emberline.operators.ordered import SEG, _join_carry
+from emberline.functions.timecols import epoch_us
+from emberline.operators.ordered import SEG, _join_carry, hot_segments, with_adaptive_segment
+
+#: Segments above this many rows are cut into pieces of this width.
+MAX_ROWS, PIECE = 2_000_000, "1s"
 
 
 def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str,
                 right_ts: str, right_order: Sequence[str], payload: Sequence[str],
-                width: str = "1h", name: str = "asof") -> DataFrame:
+                width: str = "1h", name: str = "asof", max_rows: int = MAX_ROWS,
+                counted: DataFrame | None = None) -> DataFrame:
     """Add ``name``: struct of the right row's ``payload`` (plus ``_t``, its time in micros).
 
     The chosen right row has the same ``keys`` (null-safe), ``right_ts <= left_ts``
-    and the greatest ``(right_ts, *right_order)``. Null when there is none.
+    and the greatest ``(right_ts, *right_order)``. Null when there is none. Segments with more
+    than ``max_rows`` rows are found by counting ``counted``, such as the scan before costly steps
+    (by default ``left``), and ``right``.
     """
     keys = list(keys)
+    times = [(left if counted is None else counted, left_ts), (right, right_ts)]
+    hot = reduce(DataFrame.unionByName, (hot_segments(rows, keys, ts, width, max_rows) for rows, ts in times)).distinct()
+    segmented = lambda rows, ts: with_adaptive_segment(rows, keys, ts, width, PIECE, hot)
     packed = F.struct(epoch_us(right_ts).alias("_t"), *[F.col(c) for c in right_order],
                       *[F.col(c) for c in payload])
-    r = right.select(*keys, bucket_index(right_ts, width).alias(SEG),
-                     epoch_us(right_ts).alias("_ot"), F.lit(0).alias("_side"),
-                     *[F.col(c).alias(f"_ro{i}") for i, c in enumerate(right_order)],
-                     packed.alias("_r"))
+    r = segmented(right, right_ts).select(
+        *keys, SEG, epoch_us(right_ts).alias("_ot"), F.lit(0).alias("_side"),
+        *[F.col(c).alias(f"_ro{i}") for i, c in enumerate(right_order)], packed.alias("_r"))
     lcols = left.columns
-    l_tagged = left.select("*", bucket_index(left_ts, width).alias(SEG),
-                           epoch_us(left_ts).alias("_ot"), F.lit(1).alias("_side"))
+    l_tagged = segmented(left, left_ts).select("*", epoch_us(left_ts).alias("_ot"), F.lit(1).alias("_side"))
 
     seg_last = r.groupBy(*keys, SEG).agg(F.max("_r").alias("_last"))
     left_segs = l_tagged.select(*keys, SEG).distinct().withColumn("_last", F.lit(None).cast(

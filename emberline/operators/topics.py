@@ -61,13 +61,15 @@ def keyed_partitions(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return df.join(mapped, key, "left")
 
 
-def assign_offsets(df: DataFrame, order: list[str], segment: str, width: str = "10m") -> DataFrame:
+def assign_offsets(df: DataFrame, order: list[str], segment: str, width: str = "10m",
+                   max_rows: int = 2_000_000) -> DataFrame:
     """Zero-based offset of each record within its partition, in ``order``.
 
     A partition holds a large share of the records by construction, so the
-    position is a segmented running count, not one window per partition.
+    position is a segmented running count, not one window per partition. Segments with more than
+    ``max_rows`` records are cut into one-second pieces.
     """
-    ranked = O.running_count(df, ["partition"], order, segment, width, "_pos")
+    ranked = O.running_count(df, ["partition"], order, segment, width, "_pos", split=("1s", max_rows))
     return ranked.withColumn("offset", (F.col("_pos") - 1).cast("long")).drop("_pos")
 
 

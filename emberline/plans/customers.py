@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline import storage
 from emberline.functions import json as J
 from emberline.functions.timecols import utc_day
+from emberline.operators.archive import RecordArchive
 from emberline.operators.records import (FieldSpec, RecordSchema, classify_frames, encode_frames,
                                          resolve)
 from emberline.sources import read_table
@@ -16,6 +19,8 @@ MISSING_EMAIL = "missing@example.com"
 # Address kinds of the nested customer record.
 ADDRESS_TYPES = ["PO BOX", "RESIDENTIAL", "ENTERPRISE"]
 
+ADDRESS = "struct<address:string,city:string,postcode:string,type:string>"
+
 _COMMON = (FieldSpec("first_name", "text", "string"), FieldSpec("last_name", "text", "string"),
            FieldSpec("age", "integer", "int"), FieldSpec("height", "number", "float"),
            FieldSpec("weight", "number", "float"))
@@ -24,7 +29,7 @@ CUSTOMER_V2 = RecordSchema(2, _COMMON + (FieldSpec("phone_number", "text_or_null
                                          FieldSpec("email", "text", "string", MISSING_EMAIL)))
 CUSTOMER_V3 = RecordSchema(3, _COMMON + (FieldSpec("automated_email", "boolean", "boolean", True),
                                          FieldSpec("customer_emails", "list", "array<string>", None),
-                                         FieldSpec("customer_address", "object", "string"),
+                                         FieldSpec("customer_address", "object", ADDRESS),
                                          FieldSpec("signup_ts", "integer", "bigint")))
 REGISTRY = {1: CUSTOMER_V1, 2: CUSTOMER_V2, 3: CUSTOMER_V3}
 DECODED_COLUMNS = ["partition", "offset", "schema_id", "first_name", "last_name", "age", "height",
@@ -68,6 +73,17 @@ def customer_read_as_v1(spark: SparkSession, base_dir: str) -> DataFrame:
         "partition", "offset", "schema_id", *CUSTOMER_V1.names())
 
 
+def customer_archive_evolution(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the valid customer records as Avro files of their own schemas, then read the whole
+    archive with schema 1 and with schema 2: two rows a record, told apart by ``reader_schema``."""
+    archive = RecordArchive(spark, f"{out_dir or storage.new_run_dir(spark, 'customer_archive')}/customers",
+                            REGISTRY, {"partition": "int", "offset": "bigint"})
+    archive.add(classified(_frames(spark, base_dir)).filter(F.col("outcome") == "ok"))
+    both = (archive.read(reader).withColumn("reader_schema", F.lit(reader.schema_id)) for reader in (CUSTOMER_V1, CUSTOMER_V2))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), both).select(
+        "partition", "offset", "reader_schema", "schema_id", *(f.name for f in _COMMON), "automated_email", "phone_number", "email")
+
+
 def customer_frame_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frames per UTC day, schema id and outcome."""
     out = classified(_frames(spark, base_dir))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from emberline import storage
 from emberline.functions.readings import SENSOR_ERROR
-from emberline.functions.timecols import (bucket_start, epoch_us, micros,
+from emberline.functions.timecols import (bucket_end, bucket_start, epoch_us, micros,
                                           seconds_between, utc_day, utc_hour_of_day, utc_micros)
 from emberline.operators import dashboard as D
 from emberline.operators.readings import distinct_readings, valid_readings
+from emberline.operators.summaries import HourlySummaries, quantile
 from emberline.sources import read_table, table_path
 from emberline.streams.points import DashboardPoints
 from emberline.streams.serving import SensorServingTables
@@ -95,6 +96,23 @@ def sensor_summary(spark: SparkSession, base_dir: str, now: str = NOW) -> DataFr
         F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY temperature)").alias("p95_temp"))
 
 
+def sensor_range_summary(spark: SparkSession, base_dir: str, now: str = NOW, days: tuple[int, ...] = (1, 7, 28),
+                         out_dir: str | None = None) -> DataFrame:
+    """Per sensor and range of days before ``now``: number, mean, extremes, approximate median and 95th
+    percentile of the temperatures, from the table ``hours`` of hourly summaries alone.
+
+    Readings that arrived after their hour was over are added to its summary afterwards. Copies
+    of a reading arrive at the same recorded time, so they meet in one batch and count once.
+    """
+    hours = HourlySummaries(spark, f"{out_dir or storage.new_run_dir(spark, 'sensor_range_summary')}/hours", "sensor_id")
+    late = F.col("arrival_ts") >= bucket_end("event_ts", "1h")
+    for revision, part in enumerate((~late, late)):
+        hours.add(valid_readings(read_table(spark, base_dir, "sensor_readings").where(part)), "event_ts", "temperature", revision)
+    return hours.ranges(now, days).select(
+        "sensor_id", "days", "n", (F.col("total") / F.col("n")).alias("mean_temp"), F.col("low").alias("min_temp"),
+        F.col("high").alias("max_temp"), quantile(0.5).alias("median_temp"), quantile(0.95).alias("p95_temp"))
+
+
 def bucket_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median pressure per sensor number and UTC hour."""
     p = read_table(spark, base_dir, "pressure_updates").filter(

@@ -95,7 +95,7 @@ def threshold_alerts(valid: DataFrame, rules: DataFrame, default: float = DEFAUL
     """Rise-ratio alerts against each sensor's rule in force at the reading's event time."""
     candidates = spike_candidates(valid, raw)
     looked = asof_latest(candidates, rules, ["sensor_id"], "event_ts", "effective_ts",
-                         ["rule_id"], ["threshold"], segment, "_rule")
+                         ["rule_id"], ["threshold"], segment, "_rule", counted=raw)
     threshold = F.coalesce(F.col("_rule.threshold"), F.lit(default))
     prev = F.col("prev.temperature")
     alert = prev.isNotNull() & (prev > 0) & (F.try_divide(F.col("temperature"), prev) > threshold)
@@ -124,11 +124,13 @@ def readings_pressure_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid reading with its sensor's pressure as of the reading's event time."""
     readings = valid_readings(_readings(spark, base_dir)).select(
         "reading_id", "sensor_id", "event_ts", "temperature")
-    tagged = _with_sensor_registry(readings, read_table(spark, base_dir, "sensors"))
+    sensors = read_table(spark, base_dir, "sensors")
+    tagged = _with_sensor_registry(readings, sensors)
+    arrived = _with_sensor_registry(valid_readings(_readings(spark, base_dir), dedupe=False), sensors)
     updates = read_table(spark, base_dir, "pressure_updates").filter(
         F.col("sensor_num").isNotNull()).withColumnRenamed("sensor_num", "_num")
     looked = asof_latest(tagged, updates, ["_num"], "event_ts", "updated_ts", ["update_id"],
-                         ["pressure", "updated_ts"], "1d", "_p")
+                         ["pressure", "updated_ts"], "1d", "_p", counted=arrived)
     return looked.select("reading_id", "sensor_id", "event_ts", "temperature",
                          F.col("_p.pressure").alias("pressure"),
                          F.col("_p.updated_ts").alias("pressure_ts"))

@@ -157,7 +157,7 @@ def sensor_outage_gaps(spark: SparkSession, base_dir: str, longer_than: str = "1
     """Per sensor, silent periods longer than ``longer_than`` between consecutive readings."""
     times = _valid_times(spark, base_dir)
     out = O.previous_row(times, ["sensor_id"], ["event_ts"], "event_ts", "1d",
-                         ["event_ts"], "prev")
+                         ["event_ts"], "prev", split=_split(_raw(spark, base_dir)))
     gap_us = epoch_us("event_ts") - epoch_us("prev.event_ts")
     return (out.filter(F.col("prev").isNotNull() & (gap_us > micros(longer_than)))
             .select("sensor_id", F.col("prev.event_ts").alias("gap_start"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline import storage
-from emberline.functions.timecols import epoch_us, micros, utc_day, utc_micros
+from emberline.functions.timecols import bucket_start, epoch_us, micros, utc_day, utc_micros
+from emberline.operators.archive import AVRO_FORMAT
 from emberline.operators.readings import distinct_readings
 from emberline.operators.tables import (CursorStore, DayPartitionedTable, UpsertTable,
                                         timestamp_cursor_filter, timestamp_id_cursor_filter)
@@ -81,27 +82,49 @@ def extract_timestamp_incrementing(spark: SparkSession, base_dir: str,
     return out.select(*DB_COLUMNS)
 
 
+def time_cuts(rows: DataFrame, ts: str, max_rows: int) -> list[int]:
+    """Ends, in epoch microseconds, of successive time ranges that hold at most ``max_rows`` rows each.
+
+    Rows are counted by hour, and by second in hours that hold more. A single second with more
+    rows than that is a range of its own. The end itself lies outside its range.
+    """
+    def counted(part: DataFrame, width: str) -> list[tuple[int, int]]:
+        start = epoch_us(bucket_start(ts, width)).alias("start")
+        return [(r["start"], r["count"]) for r in part.groupBy(start).count().collect()]
+
+    pieces = [(start, micros("1h"), n) for start, n in counted(rows, "1h")]
+    full = [start for start, _, n in pieces if n > max_rows]
+    if full:
+        busy = counted(rows.where(epoch_us(bucket_start(ts, "1h")).isin(full)), "1s")
+        pieces = [p for p in pieces if p[2] <= max_rows] + [(start, micros("1s"), n) for start, n in busy]
+    cuts, held, end = [], 0, None
+    for start, width, n in sorted(pieces):
+        if held and held + n > max_rows:
+            cuts.append(end)
+            held = 0
+        held, end = held + n, start + width
+    return cuts + [end] if held else cuts
+
+
 def replicate(spark: SparkSession, source: DataFrame, run_dir: str, start: tuple[int, int],
               max_rows: int | None = None, max_increments: int | None = None) -> DataFrame:
     """Incremental replication: extract past the cursor, publish, upsert, then save the cursor.
 
-    Each increment takes the next ``max_rows`` rows in (timestamp, id) order
-    (all remaining rows when None). The cursor is saved only after the replica
-    write, so a stop between the two repeats an increment, which the upsert
-    absorbs. Calling again with the same ``run_dir`` resumes from the saved cursor.
+    Each increment is a time range of about ``max_rows`` rows (all that is left when None), so
+    its scan skips what lies outside, and nothing is sorted. The cursor is saved only after the
+    replica write, so a stop between the two repeats an increment, which the upsert absorbs.
+    Calling again with the same ``run_dir`` resumes from the saved cursor.
     """
     cursors = CursorStore(spark, f"{run_dir}/cursor")
     replica = UpsertTable(spark, f"{run_dir}/replica", ["reading_id"], ["reading_timestamp"])
     replica.create_if_missing(SCHEMAS["db_readings"])
     saved = cursors.load()
     t_us, i = (saved["t_us"], saved["i"]) if saved else start
-    done = 0
-    while max_increments is None or done < max_increments:
-        increment = source.filter(timestamp_id_cursor_filter(
-            "reading_timestamp", "reading_id", t_us, i))
-        if max_rows is not None:
-            increment = increment.orderBy(epoch_us("reading_timestamp"), "reading_id").limit(max_rows)
-        seq = (saved["seq"] + 1) if saved else 0
+    seq = saved["seq"] + 1 if saved else 0
+    past = lambda: source.filter(timestamp_id_cursor_filter("reading_timestamp", "reading_id", t_us, i))
+    cuts = [None] if max_rows is None else time_cuts(past(), "reading_timestamp", max_rows)
+    for until in cuts[:max_increments]:
+        increment = past() if until is None else past().filter(F.col("reading_timestamp") < F.timestamp_micros(F.lit(until)))
         staged = f"{run_dir}/topic/increment={seq:06d}"
         records = increment.select(F.col("reading_id").cast("string").alias("msg_key"),
                                    F.to_json(F.struct(*DB_COLUMNS),
@@ -114,9 +137,8 @@ def replicate(spark: SparkSession, source: DataFrame, run_dir: str, start: tuple
             break
         replica.upsert(published.select(*DB_COLUMNS), f"{seq:06d}")
         cursors.save({"t_us": nxt[0], "i": nxt[1]})
-        saved = cursors.load()
         t_us, i = nxt
-        done += 1
+        seq += 1
     return replica.read()
 
 
@@ -337,9 +359,6 @@ def readings_ingest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(*SCHEMAS["sensor_readings"].names, "status")
 
 
-AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
-
-
 def avro_schema_of(columns: list[tuple[str, str]], name: str = "Customer") -> str:
     """An Avro record schema (all fields nullable unions) for (name, avro type) pairs."""
     fields = [{"name": c, "type": ["null", t], "default": None} for c, t in columns]

@@ -25,7 +25,7 @@ def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
@@ -55,7 +55,7 @@ def _normalize(frame: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s.dtype):
             s = s.astype("datetime64[us]")
         elif pd.api.types.is_bool_dtype(s.dtype):
-            s = s.astype(object)
+            s = s.astype(object).map(_norm_value)
         elif pd.api.types.is_numeric_dtype(s.dtype):
             s = s.astype(float)
         else:

@@ -138,13 +138,24 @@ def test_replication_resumes_and_is_idempotent(spark, tmp_path):
     start = (0, 0)
     run_dir = str(tmp_path / "replica")
     partial = tables.replicate(spark, source, run_dir, start, max_rows=300, max_increments=2)
-    assert partial.count() == 600
+    first_two = source.where(F.unix_micros("reading_timestamp") < tables.time_cuts(source, "reading_timestamp", 300)[1])
+    assert 300 < partial.count() <= 600
+    assert partial.exceptAll(first_two).count() == 0 and first_two.exceptAll(partial).count() == 0
     full = tables.replicate(spark, source, run_dir, start, max_rows=300)
     assert full.exceptAll(source).count() == 0 and source.exceptAll(full).count() == 0
     again = tables.replicate(spark, source, run_dir, start, max_rows=300)
     assert again.count() == source.count()
 
 
+def test_increments_are_time_ranges_within_the_budget(spark):
+    hour = 3_600_000_000
+    times = [0, 0, 1, hour, hour + 1, 2 * hour] + [5 * hour + i // 4 * 1_000_000 for i in range(12)] + [9 * hour] * 7
+    rows = spark.createDataFrame([(t,) for t in times], "us long").select(F.timestamp_micros("us").alias("ts"))
+    cuts = tables.time_cuts(rows, "ts", 5)
+    sizes = [sum(a <= t < b for t in times) for a, b in zip([0, *cuts], cuts)]
+    assert sizes == [5, 5, 4, 4, 7] and tables.time_cuts(rows.where("false"), "ts", 5) == []
+
+
 def test_upsert_is_independent_of_batching(spark, tmp_path):
     from emberline.operators.tables import UpsertTable
     base = data_dir("odd")

@@ -55,13 +55,13 @@ def test_scans_match_plain_windows(spark, rows, width, budget):
 
 
 @settings(max_examples=10, deadline=None)
-@given(left=rows_strategy, right=rows_strategy, width=st.sampled_from(["1s", "5s", "1h"]))
-def test_asof_matches_brute_force(spark, left, right, width):
+@given(left=rows_strategy, right=rows_strategy, width=st.sampled_from(["1s", "5s", "1h"]), budget=st.sampled_from([1, 3, 1000]))
+def test_asof_matches_brute_force(spark, left, right, width, budget):
     lf = _frame(spark, left)
     rf = _frame(spark, right).withColumnRenamed("ts", "rts").withColumnRenamed("id", "rid") \
         .withColumnRenamed("v", "rv")
     got = {r.id: (r.hit.rv if r.hit is not None else None, r.hit.rid if r.hit is not None else None)
-           for r in asof_latest(lf, rf, ["k"], "ts", "rts", ["rid"], ["rid", "rv"], width, "hit")
+           for r in asof_latest(lf, rf, ["k"], "ts", "rts", ["rid"], ["rid", "rv"], width, "hit", budget)
            .collect()}
     for i, (k, t, _) in enumerate(left):
         cands = [(rt, j, rv) for j, (rk, rt, rv) in enumerate(right) if rk == k and rt <= t]
