@@ -12,6 +12,7 @@ from emberline.operators import lateness as L
 from emberline.operators.readings import distinct_readings, valid_readings
 from emberline.operators.tables import UpsertTable
 from emberline.sources import read_table, table_path
+from emberline.streams.late_readings import LatenessCounts, LateReadings
 from emberline.streams.window_average import CelsiusWindowStream
 
 
@@ -42,16 +43,14 @@ def write_late_outputs(flagged: DataFrame, path: str) -> None:
 
 
 def late_readings_side_output(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write readings on time and late ones apart (5 s disorder, 10 s windows); return both.
+    """Stream readings on time and late ones (5 s disorder, 10 s windows) into outputs of their own; return both.
 
     The outputs are the folders ``late=false`` and ``late=true`` of the table ``readings``.
     """
-    out_dir = out_dir or storage.new_run_dir(spark, "late_readings_side_output")
-    flagged = late_readings(_readings(spark, base_dir)).select(
-        "reading_id", "sensor_id", "event_ts", "arrival_ts", "watermark", "is_late",
-        "late_for_window")
-    write_late_outputs(flagged, f"{out_dir}/readings")
-    return spark.read.schema(flagged.schema).parquet(f"{out_dir}/readings").select(*flagged.columns)
+    stream = LateReadings(spark, table_path(base_dir, "sensor_readings"),
+                          out_dir or storage.new_run_dir(spark, "late_readings_side_output"))
+    stream.start().awaitTermination()
+    return stream.readings().drop("late", "batch")
 
 
 def marker_watermark(spark: SparkSession, base_dir: str, marker: str = "sensor_1",
@@ -65,13 +64,14 @@ def marker_watermark(spark: SparkSession, base_dir: str, marker: str = "sensor_1
                       .alias("is_late"))
 
 
-def allowed_lateness_counts_stream(spark: SparkSession, base_dir: str, size: str = "10s",
-                                   delay: str = "5s", lateness: str = "5s") -> DataFrame:
-    """Per sensor and window: count at close, then an updated count per late-kept reading."""
-    raw = _readings(spark, base_dir).filter(F.col("sensor_id").isNotNull()).select(*_WM_COLUMNS)
-    fated = L.window_fate(L.with_watermark_column(distinct_readings(raw), delay, copies=raw),
-                          size, lateness)
-    return L.lateness_counts(fated).select("sensor_id", "window_end", "n", "kind", "reading_id")
+def allowed_lateness_counts_stream(spark: SparkSession, base_dir: str, size: str = "10s", delay: str = "5s",
+                                   lateness: str = "5s", out_dir: str | None = None) -> DataFrame:
+    """Stream the readings into a table of counts: per sensor and window the count at close, then an
+    updated count for each late reading within ``lateness``."""
+    stream = LatenessCounts(spark, table_path(base_dir, "sensor_readings"),
+                            out_dir or storage.new_run_dir(spark, "allowed_lateness_counts_stream"), delay, size, lateness=lateness)
+    stream.start().awaitTermination()
+    return stream.counts()
 
 
 def _celsius_fates(spark: SparkSession, base_dir: str, size: str, delay: str) -> DataFrame:
