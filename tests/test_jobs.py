@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.murmur2 import partition_for
 from emberline.operators.records import classify_frames, resolve
 from emberline.operators.readings import valid_readings
-from emberline.plans import customers, dashboards, ordered, tables, topics
+from emberline.plans import audits, customers, dashboards, ordered, tables, topics
 from emberline.plans.tables import DB_COLUMNS, unwrap_envelope
 from emberline.sources import SCHEMAS, read_table
 from tests.conftest import data_dir
@@ -156,6 +156,13 @@ def test_increments_are_time_ranges_within_the_budget(spark):
     assert sizes == [5, 5, 4, 4, 7] and tables.time_cuts(rows.where("false"), "ts", 5) == []
 
 
+def test_applied_feed_leaves_nothing_behind(spark):
+    base = data_dir("odd")
+    changes = read_table(spark, base, "reading_updates")
+    applied = tables.upsert_changes(read_table(spark, base, "db_readings"), changes)
+    assert audits.behind_feed(applied, changes).count() == 0
+
+
 def test_upsert_is_independent_of_batching(spark, tmp_path):
     from emberline.operators.tables import UpsertTable
     base = data_dir("odd")
