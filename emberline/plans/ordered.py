@@ -82,11 +82,12 @@ def spike_alerts(spark: SparkSession, base_dir: str, ratio: float = 1.1) -> Data
 def sensor_incidents(spark: SparkSession, base_dir: str, quiet: str = "5m", cold: float = 32.0, hot: float = 100.0,
                      ratio: float = 1.1) -> DataFrame:
     """Per sensor, incidents: runs of freezing, overheating and spike alerts without a pause longer than ``quiet``."""
-    split = _split(_raw(spark, base_dir))
     marks = {"freezing": F.col("temperature") < cold, "hot": F.col("temperature") > hot, "spike": _ratio_exceeds(F.lit(ratio))}
     alerts = (spike_candidates(_valid(spark, base_dir), _raw(spark, base_dir))
               .select("sensor_id", "reading_id", "event_ts", "temperature", *(F.coalesce(m, F.lit(False)).alias(n) for n, m in marks.items()))
               .where("freezing OR hot OR spike"))
+    alerts = storage.materialize(alerts)
+    split = _split(alerts)
     alerts = O.previous_row(alerts, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT, ["event_ts"], "before", split=split)
     pause = epoch_us("event_ts") - epoch_us("before.event_ts")
     alerts = alerts.withColumn("starts", F.when(pause <= micros(quiet), 0).otherwise(1))
