@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline import storage
@@ -119,28 +119,22 @@ def early_window_results(spark: SparkSession, base_dir: str, size: str = "10s",
                          every: str = "1s") -> DataFrame:
     """Cumulative count and mean at each whole second of a window, then the final result.
 
-    Readings are summed per (sensor, window, second); each window gets a grid of
-    at most size/every firing times, and a cumulative sum over that grid.
+    Readings are shuffled once, by sensor and window. Copies of a reading share both, so they are
+    dropped there, and so are all later steps done: sums per second, their cumulative sums, and
+    the results, which repeat every second until the next one with readings.
     """
-    step = micros(every)
-    df = valid_readings(_readings(spark, base_dir))
-    per_step = (df.withColumn("window_end", bucket_end("event_ts", size))
-                .withColumn("_f", epoch_us(bucket_start("event_ts", every)) + F.lit(step))
-                .groupBy("sensor_id", "window_end", "_f")
-                .agg(F.count("*").alias("_c"), F.sum("temperature").alias("_s")))
-    firsts = per_step.groupBy("sensor_id", "window_end").agg(F.min("_f").alias("_first"))
-    grid = firsts.select("sensor_id", "window_end", F.explode(
-        F.sequence(F.col("_first"), epoch_us("window_end"), F.lit(step))).alias("_f"))
-    cumulative = (F.sum("_c").over(_grid_window()), F.sum("_s").over(_grid_window()))
-    out = (grid.join(per_step, ["sensor_id", "window_end", "_f"], "left")
-           .withColumn("n", cumulative[0]).withColumn("_sum", cumulative[1]))
-    return out.select("sensor_id", "window_end", F.timestamp_micros("_f").alias("fire_ts"),
-                      F.col("n").cast("long").alias("n"),
+    step = F.lit(micros(every))
+    window = ["sensor_id", "window_end"]
+    readings = (valid_readings(_readings(spark, base_dir), dedupe=False)
+                .select("sensor_id", bucket_end("event_ts", size).alias("window_end"), "reading_id",
+                        (epoch_us(bucket_start("event_ts", every)) + step).alias("_f"), "temperature")
+                .repartition(*window).dropDuplicates([*window, "reading_id"]))
+    per_step = readings.groupBy(*window, "_f").agg(F.count("*").alias("_c"), F.sum("temperature").alias("_s"))
+    in_order = Window.partitionBy(*window).orderBy("_f")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.lead("_f").over(in_order) - step, epoch_us("window_end"))
+    out = per_step.select(*window, F.sum("_c").over(so_far).alias("n"), F.sum("_s").over(so_far).alias("_sum"),
+                          "_f", until.alias("_until")).withColumn("_f", F.explode(F.sequence("_f", "_until", step)))
+    return out.select(*window, F.timestamp_micros("_f").alias("fire_ts"), F.col("n").cast("long").alias("n"),
                       (F.col("_sum") / F.col("n")).alias("avg_temp"),
                       (F.col("_f") == epoch_us("window_end")).alias("is_final"))
-
-
-def _grid_window():
-    from pyspark.sql import Window
-    return (Window.partitionBy("sensor_id", "window_end").orderBy("_f")
-            .rowsBetween(Window.unboundedPreceding, 0))
