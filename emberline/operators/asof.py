@@ -32,13 +32,13 @@ MAX_ROWS, PIECE = 2_000_000, "1s"
 def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str,
                 right_ts: str, right_order: Sequence[str], payload: Sequence[str],
                 width: str = "1h", name: str = "asof", max_rows: int = MAX_ROWS,
-                counted: DataFrame | None = None) -> DataFrame:
+                counted: DataFrame | None = None, nulls: bool = True) -> DataFrame:
     """Add ``name``: struct of the right row's ``payload`` (plus ``_t``, its time in micros).
 
     The chosen right row has the same ``keys`` (null-safe), ``right_ts <= left_ts``
     and the greatest ``(right_ts, *right_order)``. Null when there is none. Segments with more
     than ``max_rows`` rows are found by counting ``counted``, such as the scan before costly steps
-    (by default ``left``), and ``right``.
+    (by default ``left``), and ``right``. Without ``nulls`` in the keys, rows are shuffled once less.
     """
     keys = list(keys)
     times = [(left if counted is None else counted, left_ts), (right, right_ts)]
@@ -67,5 +67,5 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
         Window.unboundedPreceding, 0)
     merged = merged.withColumn("_in", F.last("_r", ignorenulls=True).over(within))
     lefts = merged.filter(F.col("_side") == 1)
-    lefts = _join_carry(lefts, carry, keys)
+    lefts = _join_carry(lefts, carry, keys, nulls)
     return lefts.select(*lcols, F.coalesce("_in", "_carry").alias(name))

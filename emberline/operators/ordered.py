@@ -94,7 +94,9 @@ def _segment_window(keys: Sequence[str]) -> Window:
     return spec.orderBy(SEG)
 
 
-def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], nulls: bool = True) -> DataFrame:
+    """``carry`` joined on the keys and segment. Without ``nulls`` in the keys, rows that are dealt by
+    them already stay where they are."""
     right = carry
     renamed = {k: f"_ck_{i}" for i, k in enumerate(keys)}
     for k, alias in renamed.items():
@@ -102,14 +104,14 @@ def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFra
     right = right.withColumnRenamed(SEG, "_ck_seg")
     cond = F.col(SEG) == F.col("_ck_seg")
     for k, alias in renamed.items():
-        cond = cond & F.col(k).eqNullSafe(F.col(alias))
+        cond = cond & (F.col(k).eqNullSafe(F.col(alias)) if nulls else F.col(k) == F.col(alias))
     joined = df.join(right, cond, "left")
     return joined.drop("_ck_seg", *renamed.values())
 
 
 def carry_in(df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column],
              combine: dict[str, Callable[[Column], Column]], exclusive: bool = True,
-             source: DataFrame | None = None) -> DataFrame:
+             source: DataFrame | None = None, nulls: bool = True) -> DataFrame:
     """Join to every row the combination of its key's earlier segments' aggregates.
 
     ``aggregates`` maps a name to an aggregate expression per (key, segment);
@@ -125,7 +127,30 @@ def carry_in(df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column],
     frame = frame.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     carry = seg_table.select(*keys, SEG, *[fn(F.col(n)).over(frame).alias(f"_carry_{n}")
                                            for n, fn in combine.items()])
-    return _join_carry(df, carry, keys)
+    return _join_carry(df, carry, keys, nulls)
+
+
+def dealt(df: DataFrame, keys: Sequence[str], segment: str, width: str | int, ids: Sequence[str],
+          split: tuple | None = None) -> DataFrame:
+    """The rows of every (key, segment) together, in the only shuffle that later scans of them need.
+
+    Keys are never null. Rows that are equal in ``ids`` are copies, of which one is kept; they share
+    key and segment, so this needs no shuffle by ``ids``.
+    """
+    seg = segmented(df, keys, segment, width, split).repartition(*keys, SEG)
+    return seg.dropDuplicates([*keys, SEG, *ids])
+
+
+def previous_dealt_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                       name: str = "prev") -> DataFrame:
+    """``previous_row`` of ``dealt`` rows, which stay so: their segment column is kept."""
+    payload = F.struct(*[F.col(c) for c in columns])
+    last = F.max(F.struct(*[F.col(c) for c in order], payload.alias("p")))
+    carry = rows.groupBy(*keys, SEG).agg(last.alias("_last")).select(
+        *keys, SEG, F.lag("_last.p").over(_segment_window(keys)).alias("_carry_p"))
+    found = rows.withColumn(name, F.lag(payload).over(in_segment(keys, order)))
+    found = _join_carry(found, carry, keys, nulls=False)
+    return found.withColumn(name, F.coalesce(name, "_carry_p")).drop("_carry_p")
 
 
 def in_segment(keys: Sequence[str], order: Sequence[str | Column]) -> Window:

@@ -92,23 +92,27 @@ def sensor_rule_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def threshold_alerts(valid: DataFrame, rules: DataFrame, default: float = DEFAULT_THRESHOLD,
                      segment: str = "1h", raw: DataFrame | None = None) -> DataFrame:
-    """Rise-ratio alerts against each sensor's rule in force at the reading's event time."""
-    candidates = spike_candidates(valid, raw)
-    looked = asof_latest(candidates, rules, ["sensor_id"], "event_ts", "effective_ts",
-                         ["rule_id"], ["threshold"], segment, "_rule", counted=raw)
+    """Rise-ratio alerts against each sensor's rule in force at the reading's event time.
+
+    Only rises above the lowest threshold of all rules can be alerts; the rule in force is looked up for these.
+    """
+    lowest = rules.agg(F.least(F.min("threshold"), F.lit(default)).alias("_lowest"))
+    rises = (spike_candidates(valid, raw).withColumn("previous", F.col("prev.temperature")).where("previous > 0")
+             .withColumn("_ratio", F.try_divide("temperature", "previous"))
+             .join(F.broadcast(lowest), F.col("_ratio") > F.col("_lowest")).drop("prev", "_ratio", "_lowest"))
+    looked = asof_latest(rises, rules, ["sensor_id"], "event_ts", "effective_ts",
+                         ["rule_id"], ["threshold"], segment, "_rule", counted=raw, nulls=False)
     threshold = F.coalesce(F.col("_rule.threshold"), F.lit(default))
-    prev = F.col("prev.temperature")
-    alert = prev.isNotNull() & (prev > 0) & (F.try_divide(F.col("temperature"), prev) > threshold)
-    return (looked.withColumn("threshold", threshold).filter(alert)
-            .select("sensor_id", "reading_id", "event_ts", "temperature",
-                    prev.alias("previous"), "threshold"))
+    return (looked.withColumn("threshold", threshold)
+            .filter(F.try_divide("temperature", "previous") > F.col("threshold"))
+            .select("sensor_id", "reading_id", "event_ts", "temperature", "previous", "threshold"))
 
 
 def threshold_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream readings and rules into a table of alerts: rises over the previous reading by more than
     the ratio in force. Late readings and rules correct the alerts after them."""
     rules = Input("threshold_rules", "effective_ts", "sensor_id IS NOT NULL", ("sensor_id",), ("effective_ts", "rule_id"))
-    rule = Rule((VALID_READINGS, rules), lambda readings, rules: threshold_alerts(valid_readings(readings), rules, raw=readings),
+    rule = Rule((VALID_READINGS, rules), lambda readings, rules: threshold_alerts(valid_readings(readings, dedupe=False), rules, raw=readings),
                 ("reading_id",), "event_ts")
     return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "threshold_alert_stream")).select(
         "sensor_id", "reading_id", "event_ts", "temperature", "previous", "threshold")

@@ -23,6 +23,8 @@ SENSOR_SEGMENT = "1h"
 SHARD_SEGMENT = "10m"
 # A sensor-hour or instance-segment above this many rows is cut into one-second pieces.
 SPLIT_WIDTH, SPLIT_ROWS = "1s", 2_000_000
+# Looking for previous readings, segments have to be long enough to hold many readings each.
+LONG_SEGMENT, LONG_SPLIT_WIDTH = "1d", "10s"
 
 
 def _split(raw: DataFrame) -> tuple:
@@ -58,12 +60,12 @@ def running_max(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def spike_candidates(valid: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """Valid readings with the previous reading of the same sensor (event-time order).
+    """Valid readings, each once, with the previous reading of the same sensor (event-time order).
 
-    ``raw`` (the scan the readings came from) is counted to find hot sensor-hours."""
+    ``valid`` may hold copies. ``raw`` (the scan the readings came from) is counted to find busy days of sensors."""
     df = valid.select("reading_id", "sensor_id", "event_ts", "temperature")
-    return O.previous_row(df, ["sensor_id"], EVENT_ORDER, "event_ts", SENSOR_SEGMENT,
-                          ["temperature", "event_ts"], "prev", split=_split(raw))
+    rows = O.dealt(df, ["sensor_id"], "event_ts", LONG_SEGMENT, ["reading_id"], (LONG_SPLIT_WIDTH, SPLIT_ROWS, raw))
+    return O.previous_dealt_row(rows, ["sensor_id"], EVENT_ORDER, ["temperature", "event_ts"]).drop(O.SEG)
 
 
 def _ratio_exceeds(ratio) -> F.Column:
@@ -73,7 +75,7 @@ def _ratio_exceeds(ratio) -> F.Column:
 
 def spike_alerts(spark: SparkSession, base_dir: str, ratio: float = 1.1) -> DataFrame:
     """Readings more than ``ratio`` times the sensor's previous reading."""
-    df = spike_candidates(_valid(spark, base_dir), _raw(spark, base_dir))
+    df = spike_candidates(valid_readings(_raw(spark, base_dir), dedupe=False), _raw(spark, base_dir))
     return (df.filter(_ratio_exceeds(F.lit(ratio)))
             .select("sensor_id", "reading_id", "event_ts", "temperature",
                     F.col("prev.temperature").alias("previous")))
@@ -83,7 +85,7 @@ def sensor_incidents(spark: SparkSession, base_dir: str, quiet: str = "5m", cold
                      ratio: float = 1.1) -> DataFrame:
     """Per sensor, incidents: runs of freezing, overheating and spike alerts without a pause longer than ``quiet``."""
     marks = {"freezing": F.col("temperature") < cold, "hot": F.col("temperature") > hot, "spike": _ratio_exceeds(F.lit(ratio))}
-    alerts = (spike_candidates(_valid(spark, base_dir), _raw(spark, base_dir))
+    alerts = (spike_candidates(valid_readings(_raw(spark, base_dir), dedupe=False), _raw(spark, base_dir))
               .select("sensor_id", "reading_id", "event_ts", "temperature", *(F.coalesce(m, F.lit(False)).alias(n) for n, m in marks.items()))
               .where("freezing OR hot OR spike"))
     alerts = storage.materialize(alerts)
@@ -111,7 +113,7 @@ def spike_alerts_ttl(valid: DataFrame, ratio: float = 1.1, ttl: str = "1h",
 def spike_alerts_ttl_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream readings into a table of spike alerts (ratio 1.1), where a sensor's last reading is
     forgotten after an hour of event time. Late readings correct the alerts after them."""
-    rule = Rule((VALID_READINGS,), lambda readings: spike_alerts_ttl(valid_readings(readings), raw=readings),
+    rule = Rule((VALID_READINGS,), lambda readings: spike_alerts_ttl(valid_readings(readings, dedupe=False), raw=readings),
                 ("reading_id",), "event_ts")
     return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "spike_alerts_ttl_stream")).select(
         "sensor_id", "reading_id", "event_ts", "temperature", "previous")
