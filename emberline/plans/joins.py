@@ -180,7 +180,8 @@ def gated_forwarding_stream(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def rising_alerts(valid: DataFrame, duration: str = "1s") -> DataFrame:
-    """Per sensor, alerts when temperature kept rising for ``duration`` after a rise armed a timer."""
+    """Per sensor, alerts when temperature kept rising for ``duration`` after a rise armed a timer.
+    ``valid`` may hold copies of readings."""
     fired = rising_timer_firings(valid, duration=duration)
     message = F.concat(F.lit("Temperature of sensor "), F.col("sensor_id"),
                        F.lit(" monotonically increased for 1 second"))
@@ -194,7 +195,7 @@ def rising_temperature_alerts(spark: SparkSession, base_dir: str, out_dir: str |
     cancel the timer. A timer depends on the rises before it without a pause of a second; the day before
     the earliest new reading is looked at for them.
     """
-    rule = Rule((VALID_READINGS,), lambda readings: rising_alerts(valid_readings(readings)),
+    rule = Rule((VALID_READINGS,), lambda readings: rising_alerts(valid_readings(readings, dedupe=False)),
                 ("sensor_id", "armed_ts"), "armed_ts", reach=dt.timedelta(seconds=1), days_before=1)
     return run_to_end(spark, rule, base_dir, out_dir or storage.new_run_dir(spark, "rising_temperature_alerts")).select(
         "sensor_id", "armed_ts", "fire_ts", "message")

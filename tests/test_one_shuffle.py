@@ -34,7 +34,7 @@ def test_early_results_need_one_shuffle(spark, tmp_path):
     assert [(r.n, r.avg_temp, r.is_final) for r in rows] == [(2, 55.0, False), *[(3, 57.0, False)] * 8, (3, 57.0, True)]
 
 
-@pytest.mark.parametrize("job", ["rises"])
+@pytest.mark.parametrize("job", ["rises", "timers"])
 def test_readings_are_dealt_by_sensor_and_time_only(spark, job):
     readings = _readings(spark, *ROWS)
     if job == "timers":
