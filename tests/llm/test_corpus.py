@@ -97,6 +97,17 @@ def test_rules_and_ranking_tell_junk_from_prose(spark):
     assert all(r.predicted == (r.doc_id % 6 != 0) and (r.score >= 0.3) == bool(r.predicted) for r in scored if r.held_out)
 
 
+def test_ranking_learns_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "GROUP", 50)
+    known = spark.range(1000).selectExpr("id AS doc_id", "CAST(id % 100 <> 0 AS int) AS quality", *(f"CAST(id AS double) AS {f}" for f in ranking.FEATURES))
+    groups = ranking.grouped(known, n_good=990, n_bad=10).collect()
+    assert sorted(x for g in groups for x in g.good[::len(ranking.FEATURES)]) == [i for i in range(1000) if i % 100]
+    assert {x for g in groups for x in g.bad} == set(range(0, 1000, 100)) and all(g.bad for g in groups)
+    weights = np.zeros(len(ranking.FEATURES))
+    weights[0] = 1
+    assert ranking.cut_between(known, weights, n_good=990, n_bad=10) == 9.5  # as many texts lie below as are bad
+
+
 def test_scores_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(5, 1, 0), (7, None, None)], "doc_id long, quality int, toxic int")
     for own in (labels, labels.limit(0)):
