@@ -68,6 +68,17 @@ def test_repeats_match_brute_force(spark):
         assert len(rows) == len(texts)
 
 
+def test_only_windows_with_a_shared_hash_are_sorted(monkeypatch):
+    sorted_windows, nearest = [], repeats._smaller_before
+    monkeypatch.setattr(repeats, "_smaller_before", lambda rank, low: (sorted_windows.append(len(rank)), nearest(rank, low))[1])
+    draw = random.Random(8)
+    strings = [draw.randbytes(300) for _ in range(40)]
+    strings[7] = strings[7][:100] + strings[30][:60] + strings[7][160:]
+    found = repeats.repeated_windows(strings, np.arange(40), 50)
+    assert np.flatnonzero(found).tolist() == list(range(30 * 251, 30 * 251 + 11))
+    assert sorted_windows == [22, 22]
+
+
 def test_text_stats_and_rules(spark, odd_docs):
     got = {r.doc_id: r for r in textstats.text_stats(odd_docs).collect()}
     judged = rules.judge_quality(odd_docs).collect()
