@@ -233,6 +233,14 @@ def test_pieces_round_trip_and_distribution(spark, odd_docs):
         assert abs(len(own) / 4000 - exp(own[0])) < 0.04
 
 
+def test_words_of_normalized_texts_match_a_plain_split():
+    texts = ["▁the▁cat▁the", "", "the▁cat", "▁", "cat▁▁the", "▁the"]
+    words, which, ends = pieces.split_words(texts)
+    own = [[words[i] for i in which[a:b]] for a, b in zip([0, *ends], ends)]
+    assert own == [["▁the", "▁cat", "▁the"], [], ["the", "▁cat"], ["▁"], ["cat", "▁", "▁the"], ["▁the"]]
+    assert sorted(words) == sorted({w for x in own for w in x})
+
+
 def test_samples_are_decoded_beside_their_ids(spark, tmp_path):
     import corpus_pipeline
     from emberline.llm.jobs import sampled_pieces
