@@ -13,6 +13,7 @@ import time
 from math import exp
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -213,6 +214,24 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path):
         start += len(want)
 
 
+def test_letters_are_encoded_once_whatever_symbols_follow(monkeypatch):
+    from pathlib import Path
+
+    model = Path(vocabulary("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    encoder, encoded = token_files.Encoder(model), []
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 20)
+    encode_words = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    symbols = [".", ",", "...", "$$$", "?!", "_", "<|", "`~", "'s", "'S.", "'", "1", ".b"]
+    texts = ["so " + " ".join("Zubanité" + x for x in ["", *symbols]) + "\nnew," + x for x in symbols]
+    texts += ["", "a", ".", "a ", "\n", "it's we'll\nthey're, x'd.", "two  blanks", "<|endoftext|> a", "ªb, ×c, ŉd, ẞe, 中文。 ١٢,"]
+    for run in (texts, ["two  blanks"], [], [""], texts[::-1]):
+        found = [np.frombuffer(x, encoder.type).tolist() for x in encoder.ids(pa.array(run, pa.string()))]
+        assert found == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in run]
+        if run is texts:
+            assert encoded.count(" Zubanité") == 1 and " Zubanité," not in encoded
+
+
 def test_pieces_round_trip_and_distribution(spark, odd_docs):
     from pyspark.sql import functions as F
 
